@@ -1,0 +1,49 @@
+"""A stored table whose rows are replaced by key, bucket by bucket."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ovenstat.sources.store import TableStore, cut_lineage
+
+DEFAULT_BUCKETS = 64
+
+
+class KeyedTable:
+    """Parquet table partitioned into hash buckets of its key.
+
+    :meth:`upsert` replaces stored rows by key with the incoming ones and
+    rewrites only the buckets the batch touches.  Applying the same batch
+    twice gives the same table, so replays are harmless.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: tuple[str, ...], buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.name = name
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name).drop("bucket")
+
+    def upsert(self, rows: DataFrame) -> None:
+        incoming = rows.withColumn("bucket", self._bucket())
+        if self.store.exists(self.name):
+            touched = incoming.select("bucket").distinct()
+            kept = (
+                self.store.read(self.name)
+                .join(touched, "bucket", "left_semi")
+                .join(incoming.select(*self.keys), self.keys, "left_anti")
+            )
+            incoming = cut_lineage(kept.unionByName(incoming), self.store)
+        (
+            incoming.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.store.path(self.name))
+        )
