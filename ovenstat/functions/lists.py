@@ -45,10 +45,14 @@ def token_id(token: Column) -> Column:
 
 
 def parse_id_list(text: Column | str) -> Column:
-    """``array<int>`` of the ids in a list text; never NULL, empty when none."""
+    """``array<int>`` of the ids in a list text; never NULL, empty when none.
+
+    Each step (strip, digit check, cast, range check) runs once per token.
+    """
     pieces = list_pieces(F.coalesce(_col(text), F.lit("")))
-    ids = F.filter(F.transform(pieces, token_id), lambda i: i.isNotNull())
-    return ids
+    digits = F.filter(F.transform(pieces, strip_token), lambda t: t.rlike(DIGITS))
+    ids = F.transform(digits, lambda t: t.try_cast("int"))
+    return F.filter(ids, lambda i: F.coalesce(i > 0, F.lit(False)))
 
 
 def is_junk_token(token: Column) -> Column:

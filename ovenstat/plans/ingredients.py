@@ -141,11 +141,12 @@ GROUP BY t.topping_id, t.topping_name ORDER BY frequency DESC, t.topping_id"""
 EXTRAS_FREQUENCY_SQL = _FREQ_SQL.format(clean=CLEAN_LAYER_SQL, col="extra_ids")
 EXCLUSIONS_FREQUENCY_SQL = _FREQ_SQL.format(clean=CLEAN_LAYER_SQL, col="exclusion_ids")
 ORDER_ITEM_LABELS_SQL = f"""{CLEAN_LAYER_SQL},
+tm AS (SELECT map_from_entries(list(struct_pack(k := topping_id, v := topping_name))) AS m FROM pizza_toppings),
 nm AS (SELECT l.*, n.pizza_name,
          CASE WHEN l.pizza_id = 1 THEN 'Meat Lovers' WHEN l.pizza_id = 2 THEN 'Veg Lovers' ELSE n.pizza_name END AS display,
-         list_filter(list_transform(l.exclusion_ids, lambda i: (SELECT topping_name FROM pizza_toppings WHERE topping_id = i)), lambda x: x IS NOT NULL) AS en,
-         list_filter(list_transform(l.extra_ids, lambda i: (SELECT topping_name FROM pizza_toppings WHERE topping_id = i)), lambda x: x IS NOT NULL) AS xn
-       FROM lines l JOIN pizza_names n USING (pizza_id))
+         list_filter(list_transform(l.exclusion_ids, lambda i: tm.m[i]), lambda x: x IS NOT NULL) AS en,
+         list_filter(list_transform(l.extra_ids, lambda i: tm.m[i]), lambda x: x IS NOT NULL) AS xn
+       FROM lines l JOIN pizza_names n USING (pizza_id), tm)
 SELECT order_id, pizza_id, pizza_name, exclusions, extras,
        display || CASE WHEN len(en) > 0 THEN ' - Exclude ' || array_to_string(en, ', ') ELSE '' END
                || CASE WHEN len(xn) > 0 THEN ' - Extra ' || array_to_string(xn, ', ') ELSE '' END AS order_item

@@ -1,7 +1,7 @@
 """Learned estimates: customer rating, cancellation risk and delivery duration.
 
-Each model is a Spark ML pipeline (feature assembly plus gradient-boosted
-trees) trained on all examples, stored in the dataset's table store for later
+Each model is a Spark ML pipeline (feature assembly plus a random
+forest) trained on all examples, stored in the dataset's table store for later
 scoring, and applied to every example.  Training and scoring are distributed
 like any other Spark job; no data is gathered on the driver.
 """
@@ -9,10 +9,10 @@ like any other Spark job; no data is gathered on the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,13 @@ from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
 SEED = 7
+# Forest size: the trees of a level are grown together in one pass over the data.
+TREES = 40
+DEPTH = 8
+
+
+def _forest_regressor() -> RandomForestRegressor:
+    return RandomForestRegressor(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
 
 
 def _fit(examples: DataFrame, features: list[str], estimator) -> PipelineModel:
@@ -59,20 +66,22 @@ def rating_examples(lines: DataFrame, runs: DataFrame, kept_ratings: DataFrame)
     )
     facts = _order_facts(lines)
     ex = label.join(first_run, "order_id").join(facts, "order_id", "left")
+    # An order without lines has no order time; -1 marks the missing features.
+    missing = F.lit(-1.0)
     return ex.select(
         "order_id",
         "label",
-        (whole_seconds("first_order_time", "r.pickup_time") / 60.0).alias("wait_minutes"),
+        F.coalesce(whole_seconds("first_order_time", "r.pickup_time") / 60.0, missing).alias("wait_minutes"),
         F.col("r.duration").cast("double").alias("duration_f"),
         F.col("r.distance").cast("double").alias("distance_f"),
         F.coalesce("lines", F.lit(0)).cast("double").alias("lines_f"),
-        F.hour("first_order_time").cast("double").alias("order_hour"),
+        F.coalesce(F.hour("first_order_time").cast("double"), missing).alias("order_hour"),
     )
 
 
 def rating_model(examples: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit, optionally store, and score: ``order_id, predicted_rating`` in [1, 5]."""
-    model = _fit(examples, RATING_FEATURES, GBTRegressor(labelCol="label", maxIter=30, maxDepth=5, seed=SEED))
+    model = _fit(examples, RATING_FEATURES, _forest_regressor())
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)
@@ -101,7 +110,7 @@ def cancellation_examples(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def cancellation_risk(examples: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit, optionally store, and score: ``order_id, risk`` (probability of cancellation)."""
-    model = _fit(examples, RISK_FEATURES, GBTClassifier(labelCol="label", maxIter=30, maxDepth=4, seed=SEED))
+    model = _fit(examples, RISK_FEATURES, RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)
@@ -127,7 +136,7 @@ def duration_examples(runs: DataFrame) -> DataFrame:
 
 def duration_estimate(examples: DataFrame, model_path: str | None = None) -> DataFrame:
     """Fit, optionally store, and score: ``order_id, runner_id, predicted_duration`` (never negative)."""
-    model = _fit(examples, DURATION_FEATURES, GBTRegressor(labelCol="label", maxIter=30, maxDepth=5, seed=SEED))
+    model = _fit(examples, DURATION_FEATURES, _forest_regressor())
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)
