@@ -55,7 +55,7 @@ def merge_versions(state: DataFrame, updates: DataFrame) -> DataFrame:
     """
     touched = updates.select("order_id").distinct()
     untouched = state.join(touched, "order_id", "left_anti")
-    # Rows with NULL updated_at came from the original table and always lose.
+    # Rows with NULL updated_at came from runner_orders, not the feed, and always lose.
     previous = state.where(F.col("updated_at").isNotNull()).join(touched, "order_id", "left_semi")
     winners = latest_versions(updates.unionByName(previous))
     return untouched.unionByName(winners)

@@ -23,7 +23,7 @@ from ovenstat.sources.store import TableStore
 
 SEED = 7
 # Forest size: the trees of a level are grown together in one pass over the data.
-TREES = 40
+TREES = 24
 DEPTH = 8
 
 

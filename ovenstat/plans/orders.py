@@ -10,9 +10,24 @@ from ovenstat.functions.time import month_start, weekday_name
 from ovenstat.operators.cleaning import CLEAN_LAYER_SQL
 from ovenstat.plans.common import line_run_pairs
 
-# Relative standard deviation of the approximate distinct counts.  At 0.005
-# HyperLogLog++ keeps 2^16 registers per group and stays well inside 2%.
-APPROX_RSD = 0.005
+# Approximate distinct counts use stochastic averaging: values are spread over
+# SKETCH_BUCKETS groups by a hash independent of the one HyperLogLog++ uses
+# internally, each group gets a small sketch (SKETCH_RSD), and the estimates
+# add up.  The error of the sum is about SKETCH_RSD / sqrt(SKETCH_BUCKETS),
+# 0.25% here, while each sketch keeps a small aggregation buffer.  Sketch
+# registers merge by maximum, so the estimate depends neither on row order
+# nor on how rows are split across tasks.
+SKETCH_BUCKETS = 64
+SKETCH_RSD = 0.02
+
+
+def approx_distinct(df: DataFrame, col: str, by: list | None = None,
+                    buckets: int = SKETCH_BUCKETS, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated number of distinct non-NULL ``col`` values per ``by`` group, as ``estimate``."""
+    keys = list(by or [])
+    bucket = F.pmod(F.hash(col), F.lit(buckets)).alias("_bucket")
+    per_bucket = df.groupBy(*keys, bucket).agg(F.approx_count_distinct(col, rsd).alias("_n"))
+    return per_bucket.groupBy(*keys).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double").alias("estimate"))
 
 
 def pizzas_ordered(lines: DataFrame) -> DataFrame:
@@ -25,15 +40,16 @@ def unique_orders(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_distinct("order_id").alias("total_orders"))
 
 
-def approx_unique_orders(lines: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct orders; mergeable, so order-independent."""
-    return lines.agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"))
+def approx_unique_orders(lines: DataFrame) -> DataFrame:
+    """Estimated number of distinct orders, within a fraction of a percent."""
+    return approx_distinct(lines, "order_id").select(F.col("estimate").alias("approx_orders"))
 
 
-def approx_unique_customers_by_month(lines: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_customers_by_month(lines: DataFrame) -> DataFrame:
     """Estimated distinct non-guest customers per calendar month of order time."""
-    return lines.groupBy(month_start("order_time").alias("month_start")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+    months = lines.select(month_start("order_time").alias("month_start"), "customer_id")
+    return approx_distinct(months, "customer_id", ["month_start"]).select(
+        "month_start", F.col("estimate").alias("approx_customers")
     )
 
 

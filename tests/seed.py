@@ -1,4 +1,4 @@
-"""The ten-order example of the original case study, as raw tables.
+"""A ten-order sample of a small pizza shop, as raw tables.
 
 Made-up sample data of a small pizza shop; the expected answers in the tests
 were worked out by hand from these rows.

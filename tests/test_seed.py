@@ -1,4 +1,4 @@
-"""Hand-worked answers on the ten-order example of the case study."""
+"""Hand-worked answers on the ten-order sample."""
 
 from __future__ import annotations
 
