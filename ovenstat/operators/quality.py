@@ -6,14 +6,13 @@ reported so they can be fixed at the source or set aside.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenstat.functions.lists import has_junk_token, parse_id_list
-from ovenstat.operators.cleaning import clean_runs, invalid_runs
-from ovenstat.operators.ratings import rejected_ratings
+from ovenstat.functions.measures import parse_pickup_time
+from ovenstat.operators.cleaning import bad_value_reason, clean_runs
+from ovenstat.operators.ratings import classify_ratings
 
 RUN_TEXT_COLUMNS = ("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
 
@@ -46,10 +45,11 @@ def unmatched_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> Da
     )
 
 
-def _count(name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-        F.lit(name).alias("check_name"), "failing_rows"
-    )
+def _checks_row(df: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
+    """One pass over ``df`` counting the rows that fail each named check."""
+    counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    stacked = ", ".join(f"'{name}', `{name}`" for name in checks)
+    return counts.selectExpr(f"stack({len(checks)}, {stacked}) AS (check_name, failing_rows)")
 
 
 def validate_raw_tables(
@@ -60,46 +60,54 @@ def validate_raw_tables(
     pizza_names: DataFrame,
     pizza_toppings: DataFrame,
 ) -> DataFrame:
-    """One row per check with the number of failing rows (0 when none fail)."""
-    runs = clean_runs(runner_orders)
+    """One row per check with the number of failing rows (0 when none fail).
+
+    Each raw table is scanned once: its rows are flagged through left joins
+    to lookups (menu, runners, per-order facts) and a single aggregation
+    counts every check of that table.
+    """
+    flag = F.lit(True)
     known_toppings = pizza_toppings.select(F.collect_set("topping_id").alias("ids")).scalar()
-    lines_ids = customer_orders.withColumn("_known", known_toppings).withColumn(
-        "_ids", F.concat(parse_id_list("exclusions"), parse_id_list("extras"))
+    menu = pizza_names.select("pizza_id", flag.alias("_on_menu")).distinct()
+    run_orders = runner_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_runs_rows"))
+    # Row-local checks are evaluated before any join, so only ids and flags move.
+    flagged_lines = customer_orders.withColumn("_known", known_toppings).select(
+        "order_id",
+        "pizza_id",
+        (has_junk_token("exclusions") | has_junk_token("extras")).alias("_junk"),
+        F.exists(
+            F.concat(parse_id_list("exclusions"), parse_id_list("extras")),
+            lambda i: ~F.array_contains(F.col("_known"), i.cast("bigint")),
+        ).alias("_unknown_topping"),
+    )
+    lines = flagged_lines.join(menu, "pizza_id", "left").join(run_orders.select("order_id", "_runs_rows"), "order_id", "left")
+    line_checks = _checks_row(lines, {
+        "lines_unknown_pizza": F.col("_on_menu").isNull(),
+        "lines_junk_token": F.col("_junk"),
+        "lines_unknown_topping": F.col("_unknown_topping"),
+        "lines_without_run": F.col("_runs_rows").isNull(),
+    })
+
+    first_order = customer_orders.groupBy("order_id").agg(F.min("order_time").alias("_first_time"))
+    known_runners = runners.select("runner_id", flag.alias("_known_runner")).distinct()
+    run_rows = (
+        runner_orders.select(
+            "order_id", "runner_id", bad_value_reason().alias("_bad"),
+            parse_pickup_time("pickup_time").alias("_pickup"),
+        )
+        .join(run_orders, "order_id", "left")
+        .join(first_order, "order_id", "left")
+        .join(known_runners, "runner_id", "left")
     )
-    first_order = customer_orders.groupBy("order_id").agg(F.min("order_time").alias("first_time"))
-    repeated = runner_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    checks = [
-        _count(
-            "lines_unknown_pizza",
-            customer_orders.join(pizza_names.select("pizza_id"), "pizza_id", "left_anti"),
-        ),
-        _count(
-            "lines_junk_token",
-            customer_orders.where(has_junk_token("exclusions") | has_junk_token("extras")),
-        ),
-        _count(
-            "lines_unknown_topping",
-            lines_ids.where(F.exists("_ids", lambda i: ~F.array_contains(F.col("_known"), i.cast("bigint")))),
-        ),
-        _count(
-            "lines_without_run",
-            customer_orders.join(runner_orders.select("order_id"), "order_id", "left_anti"),
-        ),
-        repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failing_rows")).select(
-            F.lit("runs_repeated_order").alias("check_name"), "failing_rows"
-        ),
-        _count("runs_bad_value", invalid_runs(runner_orders)),
-        _count(
-            "runs_unknown_runner",
-            runner_orders.join(runners.select("runner_id"), "runner_id", "left_anti"),
-        ),
-        _count(
-            "runs_pickup_not_after_order",
-            runs.join(first_order, "order_id").where(F.col("pickup_time") <= F.col("first_time")),
-        ),
-        _count("ratings_rejected", rejected_ratings(ratings, runs)),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    run_checks = _checks_row(run_rows, {
+        "runs_repeated_order": F.col("_runs_rows") > 1,
+        "runs_bad_value": F.col("_bad").isNotNull(),
+        "runs_unknown_runner": F.col("_known_runner").isNull(),
+        "runs_pickup_not_after_order": F.coalesce(F.col("_pickup") <= F.col("_first_time"), F.lit(False)),
+    })
+    rejected = classify_ratings(ratings, clean_runs(runner_orders))
+    rating_checks = _checks_row(rejected, {"ratings_rejected": F.col("reason").isNotNull()})
+    return line_checks.unionByName(run_checks).unionByName(rating_checks)
 
 
 # DuckDB cross-checks.
