@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 STORE_CONF = "spark.ovenstat.store.dir"
+# Bumped whenever the layout of stored state changes, so state written by an
+# older layout is never resumed by mistake.
+STORE_LAYOUT = "v1"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -60,7 +63,7 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "TableStore":
-        return cls(spark, f"{shared_root(spark)}/ovenstat/{dataset_namespace(data_dir)}")
+        return cls(spark, f"{shared_root(spark)}/ovenstat/{STORE_LAYOUT}/{dataset_namespace(data_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
