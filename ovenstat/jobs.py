@@ -85,8 +85,17 @@ def volume_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.volume_by_weekday_hour(_t(spark, data_dir).lines)
 
 
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.repeat_customer_rate(_t(spark, data_dir).lines)
+
+
 # Couriers and customers ---------------------------------------------------
 
+def order_lead_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return runners.order_lead_time_by_hour(t.lines, t.runs)
+
+
 def signups_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.signups_by_week(_t(spark, data_dir).runners)
 

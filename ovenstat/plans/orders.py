@@ -170,3 +170,35 @@ VOLUME_BY_WEEKDAY_HOUR_SQL = """
 SELECT dayname(order_time) AS order_day, CAST(hour(order_time) AS INTEGER) AS order_hour,
        count(pizza_id) AS total_volume
 FROM customer_orders GROUP BY 1, 2"""
+
+
+def repeat_customer_rate(lines: DataFrame) -> DataFrame:
+    """Per month: ordering customers, how many also ordered the month before, and their share.
+
+    Lines are first reduced to distinct (month, customer) pairs, so a customer
+    with many lines is one row per month before the self-join on the month.
+    """
+    from ovenstat.functions.numeric import half_up_percent
+
+    active = lines.where(F.col("customer_id").isNotNull()).select(
+        month_start("order_time").alias("month_start"), "customer_id"
+    ).distinct()
+    previous = active.select(
+        F.add_months("month_start", 1).alias("month_start"), "customer_id", F.lit(True).alias("_before")
+    )
+    joined = active.join(previous, ["month_start", "customer_id"], "left")
+    per_month = joined.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_before").isNotNull()).alias("returning_customers")
+    )
+    return per_month.withColumn(
+        "returning_pct", half_up_percent(F.col("returning_customers"), F.col("customers"))
+    ).orderBy("month_start")
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH a AS (SELECT DISTINCT date_trunc('month', order_time)::DATE AS month_start, customer_id
+           FROM customer_orders WHERE customer_id IS NOT NULL)
+SELECT a.month_start, count(*) AS customers, count(p.customer_id) AS returning_customers,
+       CAST((20000 * count(p.customer_id) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS returning_pct
+FROM a LEFT JOIN a p ON p.customer_id = a.customer_id AND p.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)
+GROUP BY a.month_start ORDER BY a.month_start"""

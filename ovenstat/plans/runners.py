@@ -316,3 +316,22 @@ SELECT i.runner_id, n.registration_date, coalesce(w.assigned_runs, 0) AS assigne
        coalesce(w.picked_up_runs, 0) AS picked_up_runs, w.success_pct,
        coalesce(w.total_km, 0)::DECIMAL(20,2) AS total_km, w.avg_speed_kmh, a.avg_rating
 FROM ids i LEFT JOIN runners n USING (runner_id) LEFT JOIN w USING (runner_id) LEFT JOIN a USING (runner_id)"""
+
+
+def order_lead_time_by_hour(lines: DataFrame, runs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hour of day of the order: picked-up runs, mean and approximate p90 minutes to pickup.
+
+    Each picked-up runs row whose pickup follows its order's first line counts
+    once.  The p90 comes from mergeable quantile summaries, so the busiest
+    hours never gather their rows in one task.
+    """
+    first = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    joined = runs.where(picked_up()).select("order_id", "pickup_time").join(first, "order_id")
+    waits = joined.where(F.col("pickup_time") > F.col("order_time")).select(
+        F.hour("order_time").alias("order_hour"), whole_minutes("order_time", "pickup_time").alias("m")
+    )
+    return waits.groupBy("order_hour").agg(
+        F.count(F.lit(1)).alias("runs"),
+        half_up_mean(F.sum("m"), F.count("m")).alias("avg_minutes"),
+        F.percentile_approx(F.col("m").cast("double"), 0.9, accuracy).alias("p90_minutes"),
+    ).orderBy("order_hour")

@@ -87,3 +87,25 @@ def test_duration_estimate_beats_mean(t, tmp_path):
                    F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("base"), F.min("p").alias("lo")).first()
     assert m.mae <= 0.6 * m.base and m.lo >= 0
     assert models.duration_estimate(ex, str(tmp_path / "dur")).count() == ex.count()
+
+
+def test_lead_time_by_hour_against_brute_force(t):
+    got = {r.order_hour: r for r in runners.order_lead_time_by_hour(t.lines, t.runs).collect()}
+    first = t.lines.groupBy("order_id").agg(F.min("order_time").alias("ot"))
+    waits = (
+        t.runs.where(F.col("pickup_time").isNotNull()).join(first, "order_id")
+        .where(F.col("pickup_time") > F.col("ot"))
+        .select(F.hour("ot").alias("h"), F.timestamp_diff("MINUTE", F.col("ot"), F.col("pickup_time")).alias("m"))
+        .toPandas()
+    )
+    assert set(got) == set(waits.h.unique())
+    for h, grp in waits.groupby("h"):
+        row = got[h]
+        assert row.runs == len(grp)
+        assert abs(row.avg_minutes - grp.m.mean()) <= 0.005 + 1e-9
+        values = sorted(grp.m)
+        n = len(values)
+        lo = values.index(row.p90_minutes) + 1
+        hi = n - values[::-1].index(row.p90_minutes)
+        tol = max(1, 0.01 * n)
+        assert lo - tol <= math.ceil(0.9 * n) <= hi + tol

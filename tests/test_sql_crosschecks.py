@@ -77,6 +77,7 @@ CASES = [
     ("stream_revenue_by_day", stream_lines.stream_revenue_by_day, pricing.REVENUE_BY_DAY_SQL),
     ("stream_upsert_runs", stream_runs.stream_upsert_runs, stream_runs.UPSERT_RUN_UPDATES_SQL),
     ("stream_runner_success_rate", stream_runs.stream_runner_success_rate, stream_runs.STREAM_RUNNER_SUCCESS_RATE_SQL),
+    ("repeat_customer_rate", jobs.repeat_customer_rate, orders.REPEAT_CUSTOMER_RATE_SQL),
 ]
 
 
