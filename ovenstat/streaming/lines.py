@@ -78,8 +78,11 @@ def stream_revenue_by_day(spark: SparkSession, data_dir: str, max_files: int | N
     pairs.  State holds one row per order date.
     """
     store = TableStore.for_dataset(spark, data_dir)
-    paid = run_counts_per_order(RawTables(spark, data_dir).runs, paid_runs=has_distance()).where(
-        F.col("paid_runs") > 0
+    # Reduced and stored once, so micro-batches join a table instead of
+    # re-aggregating every run each time.
+    paid = store.replace(
+        run_counts_per_order(RawTables(spark, data_dir).runs, paid_runs=has_distance()).where(F.col("paid_runs") > 0),
+        "paid_runs_per_order",
     )
     lines = _lines_stream(spark, data_dir, max_files)
     credit = menu_credit(MEAT_PRICE, VEG_PRICE, EXTRA_PRICE)

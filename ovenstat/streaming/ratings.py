@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenstat.functions.predicates import not_cancelled
 from ovenstat.operators.ratings import classify_ratings
 from ovenstat.sources.raw import RawTables, read_raw_stream
 from ovenstat.sources.store import TableStore
@@ -23,8 +24,13 @@ QUARANTINE_TABLE = "ratings_quarantine"
 def ingest_ratings(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Append kept ratings and quarantine the rest; return the stored ratings."""
     store = TableStore.for_dataset(spark, data_dir)
-    runs = RawTables(spark, data_dir).runs
-    classified = classify_ratings(read_raw_stream(spark, data_dir, "ratings", max_files), runs)
+    # The reference side is reduced to the not-cancelled runs' order ids and
+    # stored once, so micro-batches join a table instead of re-cleaning runs.
+    successful = store.replace(
+        RawTables(spark, data_dir).runs.where(not_cancelled()).select("order_id", "cancellation").distinct(),
+        "successful_runs",
+    )
+    classified = classify_ratings(read_raw_stream(spark, data_dir, "ratings", max_files), successful)
     outputs = {
         KEPT_TABLE: classified.where(F.col("reason").isNull()).select("order_id", "rating"),
         QUARANTINE_TABLE: classified.where(F.col("reason").isNotNull()),
