@@ -91,6 +91,10 @@ def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Couriers and customers ---------------------------------------------------
 
+def courier_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runners.courier_idle_time(_t(spark, data_dir).runs)
+
+
 def order_lead_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return runners.order_lead_time_by_hour(t.lines, t.runs)

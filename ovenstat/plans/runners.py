@@ -335,3 +335,36 @@ def order_lead_time_by_hour(lines: DataFrame, runs: DataFrame, accuracy: int = 1
         half_up_mean(F.sum("m"), F.count("m")).alias("avg_minutes"),
         F.percentile_approx(F.col("m").cast("double"), 0.9, accuracy).alias("p90_minutes"),
     ).orderBy("order_hour")
+
+
+def courier_idle_time(runs: DataFrame) -> DataFrame:
+    """Per runner: active days, pickups, and the whole-minute gaps between consecutive pickups of a day.
+
+    Each distinct picked-up run (re-sent rows count once) is ordered within
+    its runner's day; a window over (runner, day) keeps every group as small
+    as one courier's day, however busy the courier.
+    """
+    from pyspark.sql import Window
+
+    pickups = runs.where(picked_up()).select(
+        "runner_id", "order_id", "pickup_time", F.to_date("pickup_time").alias("day")
+    ).distinct()
+    day = Window.partitionBy("runner_id", "day").orderBy("pickup_time", "order_id")
+    gaps = pickups.withColumn("gap", whole_minutes(F.lag("pickup_time").over(day), F.col("pickup_time")))
+    return gaps.groupBy("runner_id").agg(
+        F.count_distinct("day").alias("active_days"),
+        F.count(F.lit(1)).alias("pickups"),
+        F.count("gap").alias("gaps"),
+        half_up_mean(F.sum("gap"), F.count("gap")).alias("avg_gap_minutes"),
+        F.max("gap").alias("max_gap_minutes"),
+    )
+
+
+COURIER_IDLE_TIME_SQL = f"""{CLEAN_LAYER_SQL},
+p AS (SELECT DISTINCT runner_id, order_id, pickup_time, CAST(pickup_time AS DATE) AS day FROM runs WHERE pickup_time IS NOT NULL),
+g AS (SELECT runner_id, day,
+             CAST(trunc((epoch(pickup_time) - epoch(lag(pickup_time) OVER (PARTITION BY runner_id, day ORDER BY pickup_time, order_id))) / 60) AS BIGINT) AS gap
+      FROM p)
+SELECT runner_id, count(DISTINCT day) AS active_days, count(*) AS pickups, count(gap) AS gaps,
+       {half_up_sql('sum(gap)', 'count(gap)')} AS avg_gap_minutes, max(gap) AS max_gap_minutes
+FROM g GROUP BY runner_id"""

@@ -78,6 +78,7 @@ CASES = [
     ("stream_upsert_runs", stream_runs.stream_upsert_runs, stream_runs.UPSERT_RUN_UPDATES_SQL),
     ("stream_runner_success_rate", stream_runs.stream_runner_success_rate, stream_runs.STREAM_RUNNER_SUCCESS_RATE_SQL),
     ("repeat_customer_rate", jobs.repeat_customer_rate, orders.REPEAT_CUSTOMER_RATE_SQL),
+    ("courier_idle_time", jobs.courier_idle_time, runners.COURIER_IDLE_TIME_SQL),
 ]
 
 
