@@ -49,11 +49,21 @@ def split_list_by_ordinal(df: DataFrame, col: str, keys: tuple[str, ...] = ("ord
 def split_list_recursive(recipes: DataFrame, key: str = "pizza_id", col: str = "toppings") -> DataFrame:
     """Peel one token per step off each list with a recursive CTE.
 
-    The recursion depth equals the longest list; the level limit is raised to
-    it so no list is cut short.  Kept tokens follow list parsing.
+    The recursion depth equals the longest list and the recursion yields one
+    row per piece, so both are counted first: the level limit is set to the
+    depth and the session's recursion row limit is raised (never lowered) above
+    the piece count, so no list is ever cut short.  Kept tokens follow list
+    parsing.  Each recursion step is a separate Spark job, which suits
+    dimension tables such as recipes; fact-table lists are parsed in one pass
+    by :func:`explode_id_list`.
     """
     spark = recipes.sparkSession
-    depth = recipes.agg(F.max(piece_count(col))).first()[0] or 1
+    sizes = recipes.agg(F.max(piece_count(col)).alias("depth"), F.sum(piece_count(col)).alias("rows")).first()
+    depth = sizes["depth"] or 1
+    row_limit_key = "spark.sql.cteRecursionRowLimit"
+    needed = (sizes["rows"] or 0) + 1
+    if int(spark.conf.get(row_limit_key)) < needed:
+        spark.conf.set(row_limit_key, str(needed))
     peeled = spark.sql(
         f"""
         WITH RECURSIVE peel MAX RECURSION LEVEL {int(depth) + 1} AS (
