@@ -9,6 +9,7 @@ question with the table it was stored as and its row count.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from ovenstat.sources.loading import load_raw_tables
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
+# Answers written at the same time; each write is one Spark job.
+CONCURRENT_WRITES = 8
+
 
 def case_answers(t: RawTables, lines: DataFrame, runs: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
     """Every question of the case, keyed by name, over the given clean layer."""
@@ -55,6 +59,24 @@ def case_answers(t: RawTables, lines: DataFrame, runs: DataFrame, kept: DataFram
         "delivery_report": reports.delivery_report(lines, runs, kept),
         "net_profit": pricing.net_profit(lines, runs),
         "concat_lists": lists.concat_lists(t.customer_orders, "extras"),
+        "volume_by_weekday_hour": orders.volume_by_weekday_hour(lines),
+        "repeat_customer_rate": orders.repeat_customer_rate(lines),
+        "weekly_runner_activity": runners.weekly_runner_activity(runs),
+        "pickup_time_by_runner_per_order": runners.pickup_time_by_runner_per_order(lines, runs),
+        "order_lead_time_by_hour": runners.order_lead_time_by_hour(lines, runs),
+        "prep_time_size_correlation": runners.prep_time_size_correlation(prep),
+        "prep_time_trend": runners.prep_time_trend(prep),
+        "distance_by_customer_per_order": runners.distance_by_customer_per_order(lines, runs),
+        "cancellation_by_reason": runners.cancellation_by_reason(runs),
+        "runner_pay_by_runner": runners.runner_pay_by_runner(runs),
+        "duration_quantiles_by_runner": runners.duration_quantiles_by_runner(runs),
+        "average_rating_by_runner": runners.average_rating_by_runner(kept, runs),
+        "runner_scorecard": runners.runner_scorecard(t.runners, runs, kept),
+        "courier_idle_time": runners.courier_idle_time(runs),
+        "net_profit_by_month": pricing.net_profit_by_month(lines, runs),
+        "revenue_by_day": pricing.revenue_by_day(lines, runs),
+        "customer_summary": pricing.customer_summary(lines, runs),
+        "top_customers_by_spend": pricing.top_customers_by_spend(lines, runs),
     }
 
 
@@ -66,13 +88,15 @@ def answer_case_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = store.replace(t.lines, "case_lines")
     runs = store.replace(t.runs, "case_runs")
     kept = ratings.kept_ratings(t.ratings, runs)
-    summaries = []
-    for name, answer in case_answers(t, lines, runs, kept).items():
+    def store_answer(item: tuple[str, DataFrame]) -> DataFrame:
+        name, answer = item
         table = f"case_{name}"
         stored = store.replace(answer, table)
-        summaries.append(
-            stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("question"), F.lit(store.path(table)).alias("stored_at"), "row_count"
-            )
+        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("question"), F.lit(store.path(table)).alias("stored_at"), "row_count"
         )
+
+    # The answers are independent, so their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        summaries = list(pool.map(store_answer, case_answers(t, lines, runs, kept).items()))
     return reduce(DataFrame.unionByName, summaries)

@@ -138,3 +138,19 @@ def test_ratings_and_report(t):
     assert len(got) == 8
     assert got[2] == (10, 1, 44.4)
     assert got[4] == (29, 3, 35.1)
+
+
+def test_whole_case_job_stores_every_answer(spark):
+    import tempfile
+
+    from ovenstat.plans.case_questions import answer_case_questions
+    from seed import write_dataset
+
+    folder = write_dataset(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    summary = {r.question: r for r in answer_case_questions(spark, folder).collect()}
+    assert len(summary) == 48
+    assert summary["pizzas_ordered"].row_count == 1
+    assert summary["delivery_report"].row_count == 8
+    stored = spark.read.parquet(summary["revenue_with_extras"].stored_at).first()
+    assert stored["total_earned"] == Decimal("142.00")
+    assert spark.read.parquet(summary["pizzas_ordered"].stored_at).first()[0] == 14
