@@ -185,3 +185,41 @@ def test_empty_tables(spark):
     assert tuple(pricing.revenue(lines, runs).first()) == (None, None, None)
     assert tuple(pricing.net_profit(lines, runs).first()) == (None,) * 5
     assert orders.delivered_by_pizza(lines, runs).count() == 0
+
+
+def test_load_rejects_schema_drift_before_writing(spark):
+    import tempfile
+
+    import pytest
+
+    from ovenstat.sources.loading import load_raw_tables
+    from ovenstat.sources.raw import SchemaMismatch
+    from ovenstat.sources.store import TableStore
+    from seed import SEED_ROWS, write_dataset
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_dataset(spark, folder, {k: v for k, v in SEED_ROWS.items() if k != "pizza_toppings"})
+    # The last table declares topping_id as bigint; this file stores it as int.
+    spark.createDataFrame([(1, "Bacon")], "topping_id int, topping_name string").write.parquet(
+        f"{folder}/pizza_toppings.parquet"
+    )
+    store = TableStore.for_dataset(spark, folder)
+    with pytest.raises(SchemaMismatch):
+        load_raw_tables(spark, folder, store)
+    assert not store.exists("raw_customer_orders")
+
+
+def test_load_copies_tables_unchanged(spark):
+    import tempfile
+
+    from ovenstat.sources.loading import load_raw_tables
+    from ovenstat.sources.store import TableStore
+    from seed import SEED_ROWS, write_dataset
+
+    folder = write_dataset(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store = TableStore.for_dataset(spark, folder)
+    counts = {r.table_name: r.row_count for r in load_raw_tables(spark, folder, store).collect()}
+    assert counts == {name: len(rows) for name, rows in SEED_ROWS.items()}
+    again = {r.table_name: r.row_count for r in load_raw_tables(spark, folder, store).collect()}
+    assert again == counts
+    assert sorted(map(tuple, store.read("raw_runner_orders").collect()), key=str) == sorted(SEED_ROWS["runner_orders"], key=str)
