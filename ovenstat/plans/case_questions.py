@@ -1,8 +1,9 @@
 """The whole case analysis in one job: load, clean, answer, store.
 
-The raw tables are stored as read, the clean layer is stored once and every
-question is answered from the stored clean tables, so the cleaning work is
-done a single time and each answer starts from a short lineage.  Each result
+The raw tables are stored as read, the clean layer is stored once, bucketed
+on ``order_id``, and every question is answered from the stored clean
+tables, so the cleaning work is done a single time, each answer starts from a
+short lineage, and joins of lines to runs read co-located buckets.  Each result
 set is stored under the question's name; the job returns one row per
 question with the table it was stored as and its row count.
 """
@@ -85,8 +86,11 @@ def answer_case_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_dataset(spark, data_dir)
     load_raw_tables(spark, data_dir, store)
     t = RawTables(spark, data_dir)
-    lines = store.replace(t.lines, "case_lines")
-    runs = store.replace(t.runs, "case_runs")
+    # Both clean tables are bucketed alike on order_id, so the many
+    # line-to-run joins and per-order aggregations below need no shuffle.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = store.replace_bucketed(t.lines, "case_lines", "order_id", buckets)
+    runs = store.replace_bucketed(t.runs, "case_runs", "order_id", buckets)
     kept = ratings.kept_ratings(t.ratings, runs)
     def store_answer(item: tuple[str, DataFrame]) -> DataFrame:
         name, answer = item

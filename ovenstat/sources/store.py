@@ -96,6 +96,29 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def table_name(self, name: str) -> str:
+        """Catalog name of stored table ``name``, unique to this store."""
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
+        return f"ovenstat_{digest}_{re.sub(r'[^A-Za-z0-9_]', '_', name)}"
+
+    def replace_bucketed(self, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+        """Store ``df`` hash-bucketed and sorted by ``key``; read it back as a catalog table.
+
+        Tables bucketed the same way on the same key join and aggregate on it
+        without a shuffle.  The catalog entry carries the bucket layout; the
+        files live at :meth:`path` like every other stored table.
+        """
+        table = self.table_name(name)
+        (
+            df.repartition(buckets, key)
+            .write.mode("overwrite")
+            .bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", self.path(name))
+            .saveAsTable(table)
+        )
+        return self.spark.table(table)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to table ``name`` (created when absent); read it back."""
         df.write.mode("append").parquet(self.path(name))

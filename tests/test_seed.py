@@ -154,3 +154,16 @@ def test_whole_case_job_stores_every_answer(spark):
     stored = spark.read.parquet(summary["revenue_with_extras"].stored_at).first()
     assert stored["total_earned"] == Decimal("142.00")
     assert spark.read.parquet(summary["pizzas_ordered"].stored_at).first()[0] == 14
+
+
+def test_bucketed_clean_layer_gives_the_same_answers(spark, t):
+    import tempfile
+
+    from conftest import bag
+    from ovenstat.sources.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    lines = store.replace_bucketed(t.lines, "lines", "order_id", 4)
+    runs = store.replace_bucketed(t.runs, "runs", "order_id", 4)
+    for fn in (orders.delivered_by_pizza, pricing.customer_summary, runners.pickup_time_by_runner):
+        assert bag(fn(lines, runs).collect()) == bag(fn(t.lines, t.runs).collect())
