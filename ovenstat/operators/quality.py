@@ -45,7 +45,7 @@ def unmatched_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> Da
     )
 
 
-def _checks_row(df: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
+def _count_failures(df: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
     """One pass over ``df`` counting the rows that fail each named check."""
     counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     stacked = ", ".join(f"'{name}', `{name}`" for name in checks)
@@ -81,7 +81,7 @@ def validate_raw_tables(
         ).alias("_unknown_topping"),
     )
     lines = flagged_lines.join(menu, "pizza_id", "left").join(run_orders.select("order_id", "_runs_rows"), "order_id", "left")
-    line_checks = _checks_row(lines, {
+    line_checks = _count_failures(lines, {
         "lines_unknown_pizza": F.col("_on_menu").isNull(),
         "lines_junk_token": F.col("_junk"),
         "lines_unknown_topping": F.col("_unknown_topping"),
@@ -99,14 +99,14 @@ def validate_raw_tables(
         .join(first_order, "order_id", "left")
         .join(known_runners, "runner_id", "left")
     )
-    run_checks = _checks_row(run_rows, {
+    run_checks = _count_failures(run_rows, {
         "runs_repeated_order": F.col("_runs_rows") > 1,
         "runs_bad_value": F.col("_bad").isNotNull(),
         "runs_unknown_runner": F.col("_known_runner").isNull(),
         "runs_pickup_not_after_order": F.coalesce(F.col("_pickup") <= F.col("_first_time"), F.lit(False)),
     })
     rejected = classify_ratings(ratings, clean_runs(runner_orders))
-    rating_checks = _checks_row(rejected, {"ratings_rejected": F.col("reason").isNotNull()})
+    rating_checks = _count_failures(rejected, {"ratings_rejected": F.col("reason").isNotNull()})
     return line_checks.unionByName(run_checks).unionByName(rating_checks)
 
 
