@@ -84,3 +84,29 @@ def test_results_do_not_depend_on_partitioning(t):
     a = bag(pricing.customer_summary(lines, t.runs.repartition(3)).collect())
     b = bag(pricing.customer_summary(t.lines, t.runs).collect())
     assert a == b
+
+
+def test_shuffles_at_scale(spark, t):
+    """Without broadcasts (as for fact tables at scale) each input is shuffled once."""
+    from ovenstat.plans import reports
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cases = [
+            # lines, ratings, not-cancelled runs, measured runs; the final
+            # grouping reuses the order_id partitioning.
+            (reports.delivery_report(t.lines, t.runs, t.kept_ratings), 4),
+            # runs reduced per order, lines for the join, then per customer; the
+            # distinct (customer, order) step reuses the order_id partitioning.
+            (pricing.customer_summary(t.lines, t.runs), 3),
+            (orders.delivered_by_pizza(t.lines, t.runs), 3),
+        ]
+        for df, exchanges in cases:
+            p = plan(df)
+            assert p.count("Exchange hashpartitioning") == exchanges, p
+            assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
