@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenstat.operators.merge import RUN_COLUMNS, merge_versions, with_source_text
-from ovenstat.plans.runners import success_rate_by_runner
+from ovenstat.functions.numeric import half_up_percent
+from ovenstat.functions.predicates import not_cancelled
 from ovenstat.sources.raw import RawTables, read_raw_stream
 from ovenstat.sources.store import TableStore, cut_lineage
 
@@ -90,21 +91,53 @@ def stream_upsert_runs(spark: SparkSession, data_dir: str, max_files: int | None
     return state.runs()
 
 
+def _runner_counts(runs: DataFrame, sign: int) -> DataFrame:
+    return runs.groupBy("runner_id").agg(
+        (F.count(F.lit(1)) * sign).alias("assigned"), (F.count_if(not_cancelled()) * sign).alias("successful")
+    )
+
+
+def _rates(ledger: DataFrame) -> DataFrame:
+    totals = ledger.groupBy("runner_id").agg(F.sum("assigned").alias("n"), F.sum("successful").alias("ok"))
+    return totals.where(F.col("n") > 0).select(
+        "runner_id", half_up_percent(F.col("ok"), F.col("n")).alias("successful_delivery_percentage")
+    )
+
+
 def stream_runner_success_rate(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep each runner's success percentage current while run versions arrive."""
+    """Keep each runner's success percentage current while run versions arrive.
+
+    Per-runner counts are kept as a ledger of deltas, one entry per
+    micro-batch: the counts of the touched orders' rows after the merge minus
+    those before it, so a batch reads only the buckets it touches.  A batch's
+    delta is written before the merge and reused if the batch is replayed, so
+    a replay after a crash neither loses nor repeats a delta.  The published
+    rates are the ledger's sums.
+    """
     store = TableStore.for_dataset(spark, data_dir)
     state = RunsState(store, "success_runs")
     if not state.exists():
         state.reset(RawTables(spark, data_dir).runner_orders)
-
-    def on_batch(batch: DataFrame, _id: int) -> None:
+        store.replace(_runner_counts(state.runs(), 1), "success_ledger/batch=initial")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        entry = f"success_ledger/batch={batch_id}"
+        # The batch feeds both the delta and the merge; read its files once.
+        batch = batch.persist()
+        if not store.exists(entry):
+            touched = batch.select("order_id").distinct()
+            before = state.runs().join(touched, "order_id", "left_semi")
+            after = merge_versions(
+                state.read().drop("bucket").join(touched, "order_id", "left_semi"), with_source_text(batch)
+            ).select(*RUN_COLUMNS)
+            delta = _runner_counts(after, 1).unionByName(_runner_counts(before, -1))
+            store.replace(delta, entry)
         state.merge(batch)
-        store.replace(success_rate_by_runner(state.runs()), "runner_success_rate")
+        store.replace(_rates(store.read("success_ledger")), "runner_success_rate")
+        batch.unpersist()
 
     _run_feed(spark, data_dir, store, "stream_runner_success_rate", on_batch, max_files)
-    if not store.exists("runner_success_rate"):
-        store.replace(success_rate_by_runner(state.runs()), "runner_success_rate")
-    return store.read("runner_success_rate")
+    return _rates(store.read("success_ledger"))
 
 
 def _merged_sql() -> str:
