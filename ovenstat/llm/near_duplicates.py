@@ -139,9 +139,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_key, class_id) for every row: equal class ids mean equal or near-duplicate texts.
+    """(doc_id, text_key, class_id, class_key) for every row: one class holds equal and near-duplicate texts.
 
-    class_id is the smallest doc_id of the class. Near duplicates share at
+    class_id is the smallest doc_id of the class; class_key tells classes apart
+    even where rows share an id. Near duplicates share at
     least SIMILARITY of their shingles in the same order; classes follow chains
     of them. Null counts as the empty text, and equal texts always share a
     class; texts of fewer than five words are one shingle. Rows without an id
@@ -192,16 +193,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         "doc_id", F.col("key").alias("text_key"), F.coalesce("root", "key").alias("root")
     )
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rooted.join(names, "root").select("doc_id", "text_key", "class_id")
+    return rooted.join(names, "root").select("doc_id", "text_key", "class_id", F.col("root").alias("class_key"))
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each class: the one with the smallest doc_id. Columns stay as they are."""
     classes = near_duplicate_classes(docs, doc_id, text)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("_kept_key"))
+    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_key").agg(
+        F.min("text_key").alias("_kept_key"), F.first("class_id").alias("_kept_id")
+    )
     keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     return (
-        keyed.join(kept, (F.col("_text_key") == F.col("_kept_key")) & F.col(doc_id).eqNullSafe(F.col("class_id")))
+        keyed.join(kept, (F.col("_text_key") == F.col("_kept_key")) & F.col(doc_id).eqNullSafe(F.col("_kept_id")))
         .dropDuplicates(["_text_key", doc_id])
         .select(*docs.columns)
     )
