@@ -10,6 +10,7 @@ banded alignment of their shingles decides.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -131,13 +132,28 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        marks = lambda text: shingles(word_hashes(text))
+        # A text often meets several others in a row.
+        marks = lru_cache(maxsize=512)(lambda text: shingles(word_hashes(text)))
         return pd.Series([aligned_share(marks(a), marks(b)) >= SIMILARITY for a, b in zip(left, right, strict=True)], dtype=bool)
 
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """(key, own): how many of a text's shingles no other of the texts has."""
+
+    @F.pandas_udf("array<long>")
+    def marks(values: pd.Series) -> pd.Series:
+        return pd.Series([shingles(word_hashes(text)).view("int64") for text in values])
+
+    uses = texts.select("key", F.explode(marks("text")).alias("mark")).groupBy("mark").agg(
+        F.count("*").alias("n"), F.min(F.xxhash64("key")).alias("short")
+    )
+    own = uses.where("n = 1").groupBy("short").agg(F.count("*").alias("own"))
+    return texts.select("key", F.xxhash64("key").alias("short")).join(own, "short").select("key", "own")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text_key, class_id, class_key) for every row: one class holds equal and near-duplicate texts.
 
@@ -165,13 +181,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     sketched = stored(rows.select("doc_id", "key", look("text").alias("s")).select("doc_id", "key", "s.*"))
     distinct = sketched.groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     entries = distinct.select("key", "size", F.explode("sketches").alias("sketch"))
-    shared = entries.groupBy("sketch").agg(F.count("*").alias("n"), F.min("key").alias("least")).where("n > 1")
-    members = stored(entries.join(shared, "sketch").select("sketch", "key", "size", "least"))
-    involved = members.select("key").distinct()
+    shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(entries.join(shared, "sketch"))
+    involved = members.groupBy("key").agg(F.sum("n").alias("weight"))
     texts = stored(rows.groupBy("key").agg(F.first("text").alias("text")).join(involved, "key"))
 
-    # First each text meets the least text of any of its buckets, which joins most classes with one pair a text.
-    first = members.groupBy("key").agg(F.min("least").alias("b")).select(F.col("key").alias("a"), "b").where("a != b")
+    # First each text meets the one in its buckets that shares most sketches with others. The
+    # original of many edited copies stands out so, and one pair a text joins most classes.
+    known = members.join(texts.select("key", "weight"), "key")
+    centres = known.groupBy("sketch").agg(F.max(F.struct("weight", "key")).alias("centre"))
+    first = (
+        members.join(centres, "sketch").groupBy("key").agg(F.max("centre").alias("centre"))
+        .select(F.col("key").alias("a"), F.col("centre.key").alias("b")).where("a != b")
+    )
     edges = stored(confirmed(first, texts))
     classes = connected(edges)
     # Then all pairs that share a bucket but no class yet; inside a class more links would change nothing.
@@ -180,13 +202,17 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .select("sketch", "key", "size", F.coalesce("root", "key").alias("root"))
     )
     mixed_buckets = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = placed.join(mixed_buckets.select("sketch"), "sketch")
-    side = lambda name: open_.select("sketch", F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("root").alias(f"root_{name}"))
+    undecided = placed.join(mixed_buckets.select("sketch"), "sketch")
+    alone = own_shingles(texts.join(undecided.select("key").distinct(), "key"))
+    open_ = stored(undecided.join(alone, "key", "left").withColumn("shareable", F.col("size") - F.coalesce("own", F.lit(0))))
+    side = lambda name: open_.select("sketch", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "size", "root", "shareable")))
+    # Two texts this similar have at least this many shingles in common, so neither can have too many of its own.
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6
     across = (
         side("a").join(side("b"), "sketch")
         .where("root_a < root_b")
-        .where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
-        .select("a", "b").distinct()
+        .where(F.least("shareable_a", "shareable_b") >= needed)
+        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
     )
     classes = connected(edges.unionByName(confirmed(across, texts)))
     rooted = sketched.select("doc_id", "key").join(classes, F.col("key") == F.col("node"), "left").select(
