@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 # Characters stripped around a list token.
 TOKEN_BLANKS = " \t"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+# A whole number from 1 up, of any length.
+POSITIVE = r"^0*[1-9][0-9]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +60,7 @@ def parse_id_list(text: Column | str) -> Column:
 def is_junk_token(token: Column) -> Column:
     """True for a non-empty token that is not a positive decimal integer."""
     t = strip_token(token)
-    return (t != "") & token_id(token).isNull()
+    return (t != "") & ~t.rlike(POSITIVE)
 
 
 def has_junk_token(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from ovenstat.sources.schemas import MEASURE
 # Digits with an optional fraction, after optional leading white space.
 LEADING_NUMBER = r"^\s*([0-9]+(\.[0-9]+)?)"
 # The only accepted pickup-time layout.
-PICKUP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -128,7 +128,7 @@ def _validate_sql() -> str:
 
     junk = (
         "len(list_filter(string_split({c}, ','), lambda t: trim(t, ' ' || chr(9)) <> '' AND "
-        "(NOT regexp_full_match(trim(t, ' ' || chr(9)), '[0-9]+') OR coalesce(TRY_CAST(trim(t, ' ' || chr(9)) AS INTEGER), 0) <= 0))) > 0"
+        "NOT regexp_full_match(trim(t, ' ' || chr(9)), '0*[1-9][0-9]*'))) > 0"
     )
     ids = f"list_concat({PARSE_ID_LIST_SQL.format(col='exclusions')}, {PARSE_ID_LIST_SQL.format(col='extras')})"
     return f"""{CLEAN_LAYER_SQL},

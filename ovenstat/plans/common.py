@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
-PRICE = "decimal(10,2)"
 
 
 def money(value) -> Column:
-    """A price parameter as a decimal(10,2) literal."""
-    return F.lit(Decimal(str(value))).cast(PRICE)
+    """A price or rate parameter as a decimal literal with all the places it was given."""
+    return F.lit(Decimal(str(value)))
 
 
 def line_run_pairs(lines: DataFrame, runs: DataFrame, condition: Column | None = None, run_columns=()) -> DataFrame:

@@ -109,12 +109,16 @@ def cancellation_examples(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def cancellation_risk(examples: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Fit, optionally store, and score: ``order_id, risk`` (probability of cancellation)."""
+    """Fit, optionally store, and score: ``order_id, risk`` (probability of cancellation).
+
+    Without any cancelled order to learn from, every risk is 0.
+    """
     model = _fit(examples, RISK_FEATURES, RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)
-    return scored.select("order_id", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1] if model.numClasses > 1 else F.lit(0.0)
+    return scored.select("order_id", risk.alias("risk"))
 
 
 # Duration -----------------------------------------------------------------------

@@ -16,6 +16,7 @@ from ovenstat.operators.lists import explode_id_list, split_list_by_ordinal, spl
 from ovenstat.operators.merge import merge_run_updates
 from ovenstat.operators.ratings import classify_ratings
 from ovenstat.plans import orders, pricing, runners
+from ovenstat.plans.common import MONEY, money
 from seed import frame, ts
 
 
@@ -33,6 +34,21 @@ def test_list_parsing(spark):
     assert one(spark, has_junk_token, "1, ,2") is False
     assert one(spark, has_junk_token, "1,x") is True
     assert one(spark, has_junk_token, "0") is True
+    assert one(spark, parse_id_list, "4\n,5") == [5]
+    assert one(spark, has_junk_token, "4\n") is True
+    assert one(spark, has_junk_token, "99999999999") is False
+
+
+def test_pickup_time_ends_with_the_seconds(spark):
+    assert one(spark, parse_pickup_time, " 2021-01-01 10:00:00 ") == dt.datetime(2021, 1, 1, 10)
+    assert one(spark, parse_pickup_time, "2021-01-01 10:00:00\n") is None
+
+
+def test_rates_keep_all_their_places(spark):
+    """10.00 km at 0.305 per km pay 3.05, not 3.10."""
+    runs = spark.createDataFrame([(1, 7, Decimal("10.00"))], "order_id long, runner_id long, distance decimal(10,2)")
+    paid = runs.select((money(0.305) * F.sum("distance")).cast(MONEY).alias("paid")).first()
+    assert paid.paid == Decimal("3.05")
 
 
 def test_measures(spark):
