@@ -4,79 +4,125 @@ A text is cut into paragraphs (sentences, lines, or 100 characters at most).
 Each paragraph digest is added to one cell in each of three tables. Subtracting
 two tables leaves only the paragraphs that differ; cells with a single one left
 give it away, and taking it out frees others. If that gets stuck, both texts get
-larger tables.
+larger tables. Long texts are compared by shares of the digest range, each with
+tables of its own, so that the work grows with the length only.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenstat.llm.near_duplicates import mixed
 from ovenstat.llm.tables import read_table, stored
 
-PARAGRAPH = re.compile(r"[^.!?\n]{1,100}[.!?\n]*|[.!?\n]+")
-TABLES = 3
-CELLS = 8  # in each table of the stored fingerprint
+PARAGRAPH = r"[^.!?\n]{1,100}[.!?\n]*|[.!?\n]+"
+CELLS = 8  # in each of the three tables of the stored fingerprint
+LARGER = (8, 32, 256, 8192)  # cells tried in turn until the differences come out
+PLACES = (1, 14, 27)  # the first of the 13 digest bits that choose the cell in each table
+SHARE = 8  # digests of both texts that a share holds on average, at least
+ROUNDS = 12
 ID_RANGES = 1000
 
 
-def digests(text: str) -> np.ndarray:
-    """Distinct 64-bit digests of a text's paragraphs."""
-    found = list(dict.fromkeys(PARAGRAPH.findall(text)))
-    return pd.util.hash_array(np.array(found, dtype=object), categorize=False) if found else np.zeros(0, "uint64")
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def places(marks: np.ndarray, cells: int) -> np.ndarray:
-    """The cell of each digest in each table, as rows of one flat array."""
-    return np.stack([(mixed(marks + np.uint64(i + 1)) % np.uint64(cells)).astype("int64") + i * cells for i in range(TABLES)])
+def digests(text: Column) -> Column:
+    """Distinct digests of a text's paragraphs. They are even: the lowest bit is kept free to mark one of two texts."""
+    paragraphs = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p).bitwiseAND(-2)))
 
 
-def sketch(marks: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cell: how many digests it holds, their exclusive or, and that of their checksums."""
-    count, keys, checks = (np.zeros(TABLES * cells, kind) for kind in ("int64", "uint64", "uint64"))
-    for at in places(marks, cells):
-        np.add.at(count, at, 1)
-        np.bitwise_xor.at(keys, at, marks)
-        np.bitwise_xor.at(checks, at, mixed(marks))
-    return count, keys, checks
+def empty_tables(cells: Column) -> Column:
+    """Per cell: where it stands, how many digests it holds, their exclusive or, and that of their checksums."""
+    zero = F.lit(0).cast("long")
+    cell = lambda place, slot: F.struct(
+        place.alias("place"), slot.alias("slot"), zero.alias("n"), zero.alias("keys"), zero.alias("checks")
+    )
+    table = lambda place: F.transform(F.sequence(zero, cells - 1), lambda slot: cell(place, slot))
+    return F.flatten(F.transform(F.array(*map(F.lit, PLACES)), table))
+
+
+def add(tables: Column, marks: Column, cells: Column) -> Column:
+    """Add even digests to the tables and take odd ones (those of the other text) off."""
+
+    def put(cell: Column, mark: Column) -> Column:
+        key = mark.bitwiseAND(-2)
+        return F.struct(
+            cell["place"].alias("place"), cell["slot"].alias("slot"),
+            (cell["n"] + 1 - mark.bitwiseAND(1) * 2).alias("n"),
+            cell["keys"].bitwiseXOR(key).alias("keys"),
+            cell["checks"].bitwiseXOR(F.xxhash64(key)).alias("checks"),
+        )
 
+    def fill(cell: Column) -> Column:
+        here = lambda mark: F.call_function("shiftright", mark, cell["place"]).bitwiseAND(cells - 1) == cell["slot"]
+        return F.aggregate(F.filter(marks, here), cell, put)
 
-def peel(a: tuple, b: tuple, cells: int) -> np.ndarray | None:
-    """Digests in just one of the two sketches, or None if the tables are too small to tell."""
-    count, keys, checks = a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]
-    found = []
-    while True:
-        pure = (np.abs(count) == 1) & (mixed(keys) == checks)
-        if not pure.any():
-            break
-        marks, first = np.unique(keys[pure], return_index=True)
-        signs = count[pure][first]
-        found.append(marks)
-        for at in places(marks, cells):
-            np.subtract.at(count, at, signs)
-            np.bitwise_xor.at(keys, at, marks)
-            np.bitwise_xor.at(checks, at, mixed(marks))
-    return None if count.any() or keys.any() else np.concatenate([np.zeros(0, "uint64"), *found])
+    return F.transform(tables, fill)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared paragraphs as a share of all, from what the subtracted sketches give back."""
-    cells = CELLS
-    while (differ := peel(sketch(a, cells), sketch(b, cells), cells)) is None:
-        cells *= 4
-    total = len(a) + len(b)
-    return float((total - len(differ)) / (total + len(differ))) if total else 1.0
+def peel(tables: Column, cells: Column) -> Column:
+    """All digests left in subtracted tables (odd ones are the other text's), or null if the tables are too small to tell."""
+
+    def round_(state: Column, _: Column) -> Column:
+        single = F.filter(state["tables"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"]) == c["checks"]))
+        found = F.array_distinct(F.transform(single, lambda c: c["keys"] + F.when(c["n"] < 0, 1).otherwise(0)))
+        take = lambda marks: F.when(F.size(marks) == 0, state).otherwise(F.struct(
+            add(state["tables"], F.transform(marks, lambda m: m.bitwiseXOR(1)), cells).alias("tables"),
+            F.concat(state["found"], marks).alias("found"),
+        ))
+        return bind(found, take)
+
+    start = F.struct(tables.alias("tables"), F.array().cast("array<bigint>").alias("found"))
+    done = lambda state: F.forall(state["tables"], lambda c: (c["n"] == 0) & (c["keys"] == 0))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start, round_, lambda state: F.when(done(state), state["found"])
+    )
+
 
+def differences(own: Column, other: Column) -> Column:
+    """Digests that just one of two texts has; those of the other text are odd."""
 
-def fingerprint(marks: np.ndarray) -> str:
-    """The fixed-size sketch in hexadecimal."""
-    count, keys, checks = sketch(marks, CELLS)
-    return (count.astype("<u2").tobytes() + keys.astype("<u8").tobytes() + checks.astype("<u4").tobytes()).hex()
+    def recovered(marks: Column) -> Column:
+        larger = lambda found, cells: F.coalesce(found, peel(add(empty_tables(cells), marks, cells), cells))
+        sizes = F.array(*(F.lit(n).cast("long") for n in LARGER))
+        # Digests that meet in all three of the largest tables' cells are looked up one by one.
+        lone = F.filter(marks, lambda m: ~F.array_contains(marks, m.bitwiseXOR(1)))
+        return F.coalesce(F.aggregate(sizes, F.lit(None).cast("array<bigint>"), larger), lone)
+
+    def shared_out(marks: Column, drop: Column) -> Column:
+        # In sorted order the digests of a share, which have their first bits in common, stand together.
+        share = lambda i: F.call_function("shiftright", marks[i], drop)
+        starts = F.filter(F.sequence(F.lit(0), F.size(marks) - 1), lambda i: (i == 0) | (share(i) != share(F.greatest(i - 1, F.lit(0)))))
+        cut = lambda starts: F.transform(
+            starts, lambda at, i: F.slice(marks, at + 1, F.coalesce(F.get(starts, i + 1), F.size(marks)) - at)
+        )
+        return F.flatten(F.transform(bind(starts, cut), recovered))
+
+    marks = F.sort_array(F.concat(own, F.transform(other, lambda m: m + 1)))
+    bits = lambda marks: F.least(F.floor(F.log2(F.size(marks) / SHARE + 1)), F.lit(24)).cast("int")
+    split = lambda marks: bind(63 - bits(marks), lambda drop: shared_out(marks, drop))
+    return bind(marks, lambda marks: F.when(F.size(marks) == 0, marks).otherwise(split(marks)))
+
+
+def likeness(own: Column, other: Column) -> Column:
+    """Shared paragraphs as a share of all, from what the subtracted sketches give back; two empty texts are alike."""
+    total = F.size(own) + F.size(other)
+    share = lambda differ: F.when(total == 0, 1.0).otherwise((total - differ) / (total + differ))
+    return bind(F.size(differences(own, other)), share)
+
+
+def fingerprint(marks: Column) -> Column:
+    """The sketch of fixed size in hexadecimal."""
+    cells = F.lit(CELLS).cast("long")
+    number = lambda value, digits: F.lpad(F.hex(value), digits, "0")
+    shown = lambda c: F.concat(number(c["n"], 8), number(c["keys"], 16), number(c["checks"], 16))
+    return F.array_join(F.transform(add(empty_tables(cells), marks, cells), shown), "")
 
 
 def successors(rows: DataFrame) -> DataFrame:
@@ -90,7 +136,7 @@ def successors(rows: DataFrame) -> DataFrame:
     order = [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
     placed = stored(rows.select("doc_id", "row_key").distinct().withColumn("range", ranges))
     first = placed.groupBy("range").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("first"))
-    start = first.agg(F.min_by("first", "range")).first()[0] if rows else None
+    start = first.agg(F.min_by("first", "range")).first()[0]
     following = first.select("range", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.lit(start)).alias("following"))
     after = F.lead("row_key").over(Window.partitionBy("range").orderBy(*order))
     return placed.withColumn("after", after).join(F.broadcast(following), "range").select(
@@ -113,24 +159,17 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     texts = rows.groupBy("row_key").agg(F.first("text").alias("next_text"))
     following = links.join(texts, links["next_key"] == texts["row_key"]).select(links["row_key"], "next_text")
 
-    @F.pandas_udf(
-        "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    edited = F.concat(F.expr("left(text, length(text) - length(text) div 2)"), F.expr("left(next_text, length(text) div 2)"))
+    versions = rows.join(following, "row_key").select("doc_id", "text", "next_text", edited.alias("edited"))
+    marked = versions.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("after"),
+    )
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256",
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"),
     )
-    def compare(texts: pd.Series, following: pd.Series) -> pd.DataFrame:
-        from hashlib import sha256
-
-        out = []
-        for value, after in zip(texts, following, strict=True):
-            half = len(value) // 2
-            edited = value[: len(value) - half] + after[:half]
-            own, changed = digests(value), digests(edited)
-            out.append((
-                len(value), sha256(edited.encode("utf-8", "replace")).hexdigest(), fingerprint(own), fingerprint(changed),
-                likeness(own, changed), likeness(own, digests(after)),
-            ))
-        return pd.DataFrame(out, columns=["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    return rows.join(following, "row_key").select("doc_id", compare("text", "next_text").alias("c")).select("doc_id", "c.*")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
