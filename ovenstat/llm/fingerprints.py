@@ -15,14 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenstat.llm.tables import read_table, stored
+from ovenstat.llm.tables import read_table
 
 PARAGRAPH = r"[^.!?\n]{1,100}[.!?\n]*|[.!?\n]+"
 CELLS = 8  # in each of the three tables of the stored fingerprint
-LARGER = (8, 32, 256, 8192)  # cells tried in turn until the differences come out
+LARGER = (4, 16, 128, 8192)  # cells tried in turn until the differences come out
 PLACES = (1, 14, 27)  # the first of the 13 digest bits that choose the cell in each table
-SHARE = 8  # digests of both texts that a share holds on average, at least
-ROUNDS = 12
+SHARE = 2  # digests of both texts that a share holds on average, at least
+ROUNDS = 6
 ID_RANGES = 1000
 
 
@@ -59,11 +59,11 @@ def add(tables: Column, marks: Column, cells: Column) -> Column:
             cell["checks"].bitwiseXOR(F.xxhash64(key)).alias("checks"),
         )
 
-    def fill(cell: Column) -> Column:
+    def fill(cell: Column, marks: Column) -> Column:
         here = lambda mark: F.call_function("shiftright", mark, cell["place"]).bitwiseAND(cells - 1) == cell["slot"]
         return F.aggregate(F.filter(marks, here), cell, put)
 
-    return F.transform(tables, fill)
+    return bind(marks, lambda marks: F.transform(tables, lambda cell: fill(cell, marks)))
 
 
 def peel(tables: Column, cells: Column) -> Column:
@@ -99,8 +99,10 @@ def differences(own: Column, other: Column) -> Column:
         # In sorted order the digests of a share, which have their first bits in common, stand together.
         share = lambda i: F.call_function("shiftright", marks[i], drop)
         starts = F.filter(F.sequence(F.lit(0), F.size(marks) - 1), lambda i: (i == 0) | (share(i) != share(F.greatest(i - 1, F.lit(0)))))
+        end = lambda starts, i: F.coalesce(F.get(starts, i + 1), F.size(marks)) - 1
+        # Not slice(), which copies the whole array each time.
         cut = lambda starts: F.transform(
-            starts, lambda at, i: F.slice(marks, at + 1, F.coalesce(F.get(starts, i + 1), F.size(marks)) - at)
+            starts, lambda at, i: F.transform(F.sequence(at, end(starts, i)), lambda j: marks[j])
         )
         return F.flatten(F.transform(bind(starts, cut), recovered))
 
@@ -125,23 +127,27 @@ def fingerprint(marks: Column) -> Column:
     return F.array_join(F.transform(add(empty_tables(cells), marks, cells), shown), "")
 
 
-def successors(rows: DataFrame) -> DataFrame:
-    """(row_key, next_key): the next row by id and text, the first one after the last.
+def with_next(rows: DataFrame) -> DataFrame:
+    """Add next_text: the text of the next row by id and text, the first one after the last.
 
-    Ids are split at their quantiles, so that each ordering sees one range of them.
+    Ids are split at their quantiles and missing ids by text, so that each
+    ordering sees one range. The first row of each range also visits the range before.
     """
     bounds = rows.select(F.percentile_approx("doc_id", F.lit([i / ID_RANGES for i in range(1, ID_RANGES)]), 10_000)).first()[0]
     lowest = F.array(*(F.lit(b) for b in sorted(set(bounds or [])))).cast("array<bigint>")
-    ranges = F.when(F.col("doc_id").isNull(), ID_RANGES).otherwise(F.size(F.filter(lowest, lambda b: b <= F.col("doc_id"))))
-    order = [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
-    placed = stored(rows.select("doc_id", "row_key").distinct().withColumn("range", ranges))
-    first = placed.groupBy("range").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("first"))
-    start = first.agg(F.min_by("first", "range")).first()[0]
-    following = first.select("range", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.lit(start)).alias("following"))
-    after = F.lead("row_key").over(Window.partitionBy("range").orderBy(*order))
-    return placed.withColumn("after", after).join(F.broadcast(following), "range").select(
-        "row_key", F.coalesce("after", "following").alias("next_key")
+    known = F.size(F.filter(lowest, lambda b: b <= F.col("doc_id")))
+    placed = rows.withColumn("mark", F.xxhash64("text")).withColumn(
+        "range", F.when(F.col("doc_id").isNull(), F.shiftright("mark", 56) + ID_RANGES + 128).otherwise(known)
     )
+    first = placed.groupBy("range").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("first"))
+    everything = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.last("range").over(everything))
+    visits = first.select("range", "first.doc_id", "first.mark", before.alias("before"))
+    same = placed["doc_id"].eqNullSafe(visits["doc_id"]) & (placed["mark"] == visits["mark"]) & (placed["range"] == visits["range"])
+    visitors = placed.join(F.broadcast(visits), same).select(placed["doc_id"], "text", placed["mark"], F.col("before").alias("range"))
+    order = Window.partitionBy("range").orderBy("visitor", F.col("doc_id").asc_nulls_last(), "mark")
+    both = placed.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+    return both.withColumn("next_text", F.lead("text").over(order)).where(~F.col("visitor")).select("doc_id", "text", "next_text")
 
 
 def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,18 +155,13 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     Returns doc_id, n_chars, edited_sha256, both fingerprints, and the likeness
     (0 to 1) to the edited and to the next text. Null is the empty text, which is
-    like only other empty ones. Rows that share an id follow each other in a fixed
-    order, and equal rows count as one document. Ids must be integers.
+    like only other empty ones. Rows that share an id, repeated ones included,
+    follow each other in the order of a hash of their texts; rows without an id
+    come last. Ids must be integers.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "row_key", F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"), "text")))
-    )
-    links = stored(successors(rows))
-    texts = rows.groupBy("row_key").agg(F.first("text").alias("next_text"))
-    following = links.join(texts, links["next_key"] == texts["row_key"]).select(links["row_key"], "next_text")
-
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     edited = F.concat(F.expr("left(text, length(text) - length(text) div 2)"), F.expr("left(next_text, length(text) div 2)"))
-    versions = rows.join(following, "row_key").select("doc_id", "text", "next_text", edited.alias("edited"))
+    versions = with_next(rows).withColumn("edited", edited)
     marked = versions.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("after"),
