@@ -15,13 +15,14 @@ from ovenstat.sources.store import TableStore
 def load_raw_tables(spark: SparkSession, data_dir: str, store: TableStore, prefix: str = "raw_") -> DataFrame:
     """Store every raw table as read and report ``table_name, row_count``.
 
-    All files are checked against their declared schemas before anything is
-    written, so a mismatch fails the job without leaving a table half
-    replaced.  Values are copied untouched: no trim, dedup or drop.  A rerun
-    replaces each table with identical contents.
+    The columns and types of all part files are checked against the declared
+    schemas before anything is written, so a mismatch fails the job without
+    leaving a table half replaced.  A part that lacks a column passes if
+    another one has it; its rows get NULL there.  Values are copied untouched:
+    no trim, dedup or drop.  A rerun replaces each table with identical contents.
     """
     for name, declared in RAW_TABLES.items():
-        check_schema(file_schema(spark, raw_path(data_dir, name)), declared, name)
+        check_schema(file_schema(spark, raw_path(data_dir, name), every_part=True), declared, name)
     counts = []
     for name, declared in RAW_TABLES.items():
         stored = store.replace(spark.read.schema(declared).parquet(raw_path(data_dir, name)), prefix + name)

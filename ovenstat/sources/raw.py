@@ -36,9 +36,12 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         )
 
 
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the Parquet footers of ``path``."""
-    return spark.read.parquet(path).schema
+def file_schema(spark: SparkSession, path: str, every_part: bool = False) -> T.StructType:
+    """The schema stored in a Parquet footer of ``path``, or the columns of every part file together.
+
+    Reading every part fails if two of them give a column different types.
+    """
+    return spark.read.option("mergeSchema", every_part).parquet(path).schema
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, check: bool = True) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 STORE_CONF = "spark.ovenstat.store.dir"
 # Bumped whenever the layout of stored state changes, so state written by an
 # older layout is never resumed by mistake.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ovenstat.functions.lists import has_junk_token, parse_id_list
@@ -206,8 +207,6 @@ def test_empty_tables(spark):
 def test_load_rejects_schema_drift_before_writing(spark):
     import tempfile
 
-    import pytest
-
     from ovenstat.sources.loading import load_raw_tables
     from ovenstat.sources.raw import SchemaMismatch
     from ovenstat.sources.store import TableStore
@@ -225,6 +224,27 @@ def test_load_rejects_schema_drift_before_writing(spark):
     assert not store.exists("raw_customer_orders")
 
 
+@pytest.mark.parametrize("later", ["topping_id string, topping_name string", "topping_id long, topping_name string, price int"])
+def test_load_checks_every_part_before_writing(spark, later):
+    import tempfile
+
+    from ovenstat.sources.loading import load_raw_tables
+    from ovenstat.sources.store import TableStore
+    from seed import SEED_ROWS, write_dataset
+
+    folder = write_dataset(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store = TableStore.for_dataset(spark, folder)
+    load_raw_tables(spark, folder, store).collect()
+    spark.createDataFrame([], later).write.mode("append").parquet(f"{folder}/pizza_toppings.parquet")
+    spark.createDataFrame([], spark.read.parquet(f"{folder}/runners.parquet").schema).write.mode("overwrite").parquet(
+        f"{folder}/runners.parquet"
+    )
+    with pytest.raises(Exception, match="(?i)schema|declared"):
+        load_raw_tables(spark, folder, store)
+    assert store.read("raw_runners").count() == len(SEED_ROWS["runners"])
+    assert store.read("raw_pizza_toppings").count() == len(SEED_ROWS["pizza_toppings"])
+
+
 def test_load_copies_tables_unchanged(spark):
     import tempfile
 

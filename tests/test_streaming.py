@@ -127,12 +127,29 @@ def test_stream_record_ratings(spark, source):
     staged.feed(2)
     stream_ratings.stream_record_ratings(spark, staged.root, max_files=1)
     store = TableStore.for_dataset(spark, staged.root)
-    forget_last_commit(store, "ingest_ratings")
-    forget_last_commit(store, "ingest_ratings_quarantine")
+    forget_last_commit(store, "ingest_streamed_ratings")
+    forget_last_commit(store, "ingest_streamed_ratings_quarantine")
     staged.feed(PARTS)
     got = stream_ratings.stream_record_ratings(spark, staged.root, max_files=1)
     t = RawTables(spark, source)
     runs = clean_runs(t.runner_orders)
     assert bag(got.collect()) == bag(kept_ratings(t.ratings, runs).collect())
-    quarantine = stream_ratings.quarantined_ratings(spark, staged.root)
+    quarantine = store.read(stream_ratings.STREAMED_QUARANTINE_TABLE)
     assert bag(quarantine.collect()) == bag(rejected_ratings(t.ratings, runs).collect())
+
+
+def test_record_ratings_reads_a_replaced_export(spark, source):
+    staged = Staged(spark, source, "ratings")
+    store = TableStore.for_dataset(spark, staged.root)
+    runs = RawTables(spark, source).runs
+    expected = []
+    for part in staged.parts[:2]:
+        shutil.copy(part, f"{staged.target}/part-00000.parquet")
+        ratings = spark.read.parquet(part)
+        kept = bag(kept_ratings(ratings, runs).collect())
+        for _ in range(2):  # the second run stands for one repeated after a stop
+            assert bag(stream_ratings.record_ratings(spark, staged.root).collect()) == kept
+        expected += kept
+    assert bag(store.read("ratings").select("order_id", "rating").collect()) == sorted(expected)
+    rejected = sum(rejected_ratings(spark.read.parquet(part), runs).count() for part in staged.parts[:2])
+    assert store.read("ratings_quarantine").count() == rejected
