@@ -12,3 +12,14 @@ def test_insert_revise_delete_and_replay(spark, tmp_path):
     for _ in range(2):
         t.commit_batch(change, folder, 2)
         assert [tuple(r) for r in t.totals(spark, folder).collect()] == [("a", "en", "words-1", 2, 3)]
+
+
+def test_missing_values_and_no_rows(spark, tmp_path):
+    kind = "source string, lang string, text string, tokens int"
+    docs = spark.createDataFrame([(None, "en", "a b", 1), (None, "en", None, 2), ("x", None, "", 3), ("x", None, "", 3)], kind)
+    some, none = str(tmp_path / "some"), str(tmp_path / "none")
+    t.commit_batch(t.signed_counts(docs, 1), some, 0)
+    got = {(row.source, row.lang, row.documents, row.tokens) for row in t.totals(spark, some).collect()}
+    assert got == {(None, "en", 2, 2), ("x", None, 2, 0)}
+    t.commit_batch(t.signed_counts(docs.limit(0), 1), none, 0)
+    assert t.totals(spark, none).count() == 0
