@@ -9,12 +9,13 @@ banded alignment of their shingles decides.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenstat.llm.tables import read_table, stored
@@ -140,18 +141,44 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def own_shingles(texts: DataFrame) -> DataFrame:
-    """(key, own): how many of a text's shingles no other of the texts has."""
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """(a, b) pairs of (key, root, text) rows with different roots that may be near duplicates.
+
+    Shingles are put in order, the rarest first. Two texts of n and m shingles
+    that have enough in common for SIMILARITY share one of the first few: for
+    more than ``n - least + 1`` of the first text's shingles to be missing in the
+    other, too few would be left. So only texts that share such a rare shingle
+    meet, however many share the frequent ones. No similar pair is lost.
+    """
 
     @F.pandas_udf("array<long>")
     def marks(values: pd.Series) -> pd.Series:
         return pd.Series([shingles(word_hashes(text)).view("int64") for text in values])
 
-    uses = texts.select("key", F.explode(marks("text")).alias("mark")).groupBy("mark").agg(
-        F.count("*").alias("n"), F.min(F.xxhash64("key")).alias("short")
+    marked = stored(
+        texts.select("key", "root", marks("text").alias("marks"))
+        .select("key", "root", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
+    )
+    uses = marked.groupBy("mark").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    rare = (
+        marked.join(uses, "mark")
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("n", "mark")))
+        .where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6)
+        .where("low != high")
     )
-    own = uses.where("n = 1").groupBy("short").agg(F.count("*").alias("own"))
-    return texts.select("key", F.xxhash64("key").alias("short")).join(own, "short").select("key", "own")
+    # Sizes come in classes 2% wide, so that each text knows how far to look for partners of each class.
+    step = math.log(1.02)
+    class_of = lambda size: F.floor(F.log(size) / step).cast("int")
+    least = (F.col("size") + F.exp(F.col("other") * step)) * (SIMILARITY / (1 + SIMILARITY))
+    reach = F.sequence(class_of(F.col("size") * (SIMILARITY - 1e-6)), class_of(F.col("size") / (SIMILARITY - 1e-6)))
+    entries = stored(
+        rare.select("mark", "key", "root", "size", "place", class_of(F.col("size")).alias("own"), F.explode(reach).alias("other"))
+        .where(F.col("place") <= F.col("size") - least + 1 + 1e-6)
+        .select("mark", "own", "other", "key", "root")
+    )
+    left = entries.select("mark", "own", "other", F.col("key").alias("a"), F.col("root").alias("root_a"))
+    right = entries.select("mark", F.col("other").alias("own"), F.col("own").alias("other"), F.col("key").alias("b"), F.col("root").alias("root_b"))
+    return left.join(right, ["mark", "own", "other"]).where("root_a < root_b").select("a", "b").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,18 +196,15 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     ).withColumn("key", F.unhex(F.md5("text")))
 
-    @F.pandas_udf("size int, sketches array<long>")
-    def look(texts: pd.Series) -> pd.DataFrame:
-        found = []
-        for value in texts:
-            marks = shingles(word_hashes(value))
-            found.append((len(marks), sketch(marks).view("int64") if len(marks) else []))
-        return pd.DataFrame(found, columns=["size", "sketches"])
+    @F.pandas_udf("array<long>")
+    def look(texts: pd.Series) -> pd.Series:
+        marks = (shingles(word_hashes(value)) for value in texts)
+        return pd.Series([sketch(m).view("int64") if len(m) else [] for m in marks])
 
     # Copies of a text make equal rows here, so only distinct texts meet below.
-    sketched = stored(rows.select("doc_id", "key", look("text").alias("s")).select("doc_id", "key", "s.*"))
-    distinct = sketched.groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches"))
-    entries = distinct.select("key", "size", F.explode("sketches").alias("sketch"))
+    sketched = stored(rows.select("doc_id", "key", look("text").alias("sketches")))
+    distinct = sketched.groupBy("key").agg(F.first("sketches").alias("sketches"))
+    entries = distinct.select("key", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(entries.join(shared, "sketch"))
     involved = members.groupBy("key").agg(F.sum("n").alias("weight"))
@@ -196,24 +220,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     edges = stored(confirmed(first, texts))
     classes = connected(edges)
-    # Then all pairs that share a bucket but no class yet; inside a class more links would change nothing.
+    # Then the texts that share a bucket but no class yet; inside a class more links would change nothing.
     placed = stored(
-        members.join(classes, members["key"] == classes["node"], "left")
-        .select("sketch", "key", "size", F.coalesce("root", "key").alias("root"))
+        members.join(classes, members["key"] == classes["node"], "left").select("sketch", "key", F.coalesce("root", "key").alias("root"))
     )
     mixed_buckets = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    undecided = placed.join(mixed_buckets.select("sketch"), "sketch")
-    alone = own_shingles(texts.join(undecided.select("key").distinct(), "key"))
-    open_ = stored(undecided.join(alone, "key", "left").withColumn("shareable", F.col("size") - F.coalesce("own", F.lit(0))))
-    side = lambda name: open_.select("sketch", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "size", "root", "shareable")))
-    # Two texts this similar have at least this many shingles in common, so neither can have too many of its own.
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    across = (
-        side("a").join(side("b"), "sketch")
-        .where("root_a < root_b")
-        .where(F.least("shareable_a", "shareable_b") >= needed)
-        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
-    )
+    undecided = placed.join(mixed_buckets.select("sketch"), "sketch").select("key", "root").distinct()
+    across = rare_pairs(texts.join(undecided, "key"))
     classes = connected(edges.unionByName(confirmed(across, texts)))
     rooted = sketched.select("doc_id", "key").join(classes, F.col("key") == F.col("node"), "left").select(
         "doc_id", F.col("key").alias("text_key"), F.coalesce("root", "key").alias("root")
