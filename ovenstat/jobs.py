@@ -311,14 +311,10 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_run_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored runs state from runner_orders and merge the whole feed into it."""
-    from ovenstat.streaming.runs import RunsState
-
+    """Store the runs with the whole change feed applied, replacing earlier contents."""
     t = _t(spark, data_dir)
-    state = RunsState(TableStore.for_dataset(spark, data_dir), "merged_runs")
-    state.reset(t.runner_orders)
-    state.merge(t.run_updates)
-    return state.runs()
+    store = TableStore.for_dataset(spark, data_dir)
+    return store.replace(merge.merge_run_updates(t.runner_orders, t.run_updates), "merged_runs")
 
 
 def order_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

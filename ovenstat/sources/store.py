@@ -16,15 +16,17 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_CONF = "spark.ovenstat.store.dir"
 # Bumped whenever the layout of stored state changes, so state written by an
 # older layout is never resumed by mistake.
-STORE_LAYOUT = "v2"
+STORE_LAYOUT = "v3"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -96,6 +98,25 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def publish(self, tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+        """Store ``tables`` together as a new version of ``name``; read them back.
+
+        Every version has its own folder, and one row written at the end makes
+        it the current one. A stop or failure before that leaves the version
+        before it as it was. Earlier versions stay until their owner removes them.
+        """
+        folder = f"{name}/{uuid.uuid4().hex}"
+        for table, df in tables.items():
+            df.write.parquet(self.path(f"{folder}/{table}"))
+        version = self.spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published"))
+        version.coalesce(1).write.mode("append").parquet(self.path(f"{name}_versions"))
+        return {table: self.read(f"{folder}/{table}") for table in tables}
+
+    def published(self, name: str, table: str) -> DataFrame:
+        """``table`` of the current version of ``name``."""
+        current = self.read(f"{name}_versions").orderBy(F.desc("published")).first()
+        return self.read(f"{current.folder}/{table}")
+
     def table_name(self, name: str) -> str:
         """Catalog name of stored table ``name``, unique to this store."""
         digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
@@ -118,22 +139,3 @@ class TableStore:
             .saveAsTable(table)
         )
         return self.spark.table(table)
-
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append ``df`` to table ``name`` (created when absent); read it back."""
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
-
-
-def cut_lineage(df: DataFrame, store: TableStore | None = None) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the result.
-
-    Used before overwriting a table that ``df`` was computed from.  The
-    session's checkpoint folder is used; only when none is set does the
-    store's root provide one.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = store.root if store is not None else shared_root(df.sparkSession)
-        sc.setCheckpointDir(f"{root}/_checkpoints")
-    return df.checkpoint(eager=True)

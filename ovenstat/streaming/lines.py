@@ -16,7 +16,6 @@ from ovenstat.plans.common import MONEY, run_counts_per_order
 from ovenstat.plans.pricing import EXTRA_PRICE, MEAT_PRICE, VEG_PRICE, menu_credit
 from ovenstat.sources.raw import RawTables, read_raw_stream
 from ovenstat.sources.store import TableStore
-from ovenstat.streaming.keyed import KeyedTable
 
 
 def _lines_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -97,29 +96,29 @@ def stream_revenue_by_day(spark: SparkSession, data_dir: str, max_files: int | N
 def stream_hourly_windows(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Lines and distinct orders per one-hour event-time window of order time.
 
-    The streaming state counts lines per (window, order).  Each batch emits
-    only the keys it changed (update mode), and those replace their stored
-    rows in a bucketed table, so a batch costs what it touches.  The window
-    figures are then one aggregation over that table.
+    Each batch stores its own line counts per (window, order) in a folder that
+    a replay overwrites. The window figures are one aggregation over all
+    batches, so late lines count and the stream itself keeps no state.
     """
     store = TableStore.for_dataset(spark, data_dir)
-    pairs = KeyedTable(store, "hourly_window_orders", ("window_start", "order_id"))
-    per_order = (
-        _lines_stream(spark, data_dir, max_files)
-        .groupBy(F.window("order_time", "1 hour").alias("w"), "order_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_id", "lines")
-    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("order_time", "1 hour").alias("w"), "order_id").agg(F.count(F.lit(1)).alias("lines"))
+        store.replace(
+            counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_id", "lines"),
+            f"hourly_window_orders/batch={batch_id}",
+        )
+
     (
-        per_order.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _id: pairs.upsert(batch))
+        _lines_stream(spark, data_dir, max_files)
+        .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", store.stream_checkpoint("stream_hourly_windows"))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return pairs.read().groupBy("window_start", "window_end").agg(
-        F.sum("lines").cast("bigint").alias("line_count"), F.count(F.lit(1)).alias("order_count")
+    return store.read("hourly_window_orders").groupBy("window_start", "window_end").agg(
+        F.sum("lines").cast("bigint").alias("line_count"), F.count_distinct("order_id").alias("order_count")
     )
 
 

@@ -1,79 +1,40 @@
-"""The merged runs table, kept current from the run change feed.
+"""The runs table, kept current from the run change feed.
 
-The state is a Parquet table partitioned into hash buckets of ``order_id``.
-A merge reads and rewrites only the buckets its updates touch (dynamic
-partition overwrite), so the cost of a micro-batch follows its size rather
-than the size of the whole table.  Merging is idempotent, which makes a
-replayed micro-batch harmless.
+Each micro-batch stores only its own latest version per order, in a folder of
+its own; a replayed batch overwrites that folder. The versions are merged with
+the raw runs when they are read, so nothing stored is ever rewritten and a stop
+at any point loses nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ovenstat.operators.merge import RUN_COLUMNS, merge_versions, with_source_text
-from ovenstat.functions.numeric import half_up_percent
-from ovenstat.functions.predicates import not_cancelled
+from ovenstat.operators.merge import RUN_COLUMNS, latest_versions, merge_versions, with_source_text
+from ovenstat.plans.runners import success_rate_by_runner
 from ovenstat.sources.raw import RawTables, read_raw_stream
-from ovenstat.sources.store import TableStore, cut_lineage
+from ovenstat.sources.store import TableStore
 
-DEFAULT_BUCKETS = 64
 
+def merged_runs(runner_orders: DataFrame, store: TableStore, feed: str) -> DataFrame:
+    """The runs with all stored batches of ``feed`` applied: clean-runs columns plus ``updated_at``."""
+    runs = with_source_text(runner_orders)
+    if store.exists(feed):
+        runs = merge_versions(runs, store.read(feed).drop("batch"))
+    return runs.select(*RUN_COLUMNS, "updated_at")
 
-def bucket_of(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
+def _store_feed(spark: SparkSession, data_dir: str, store: TableStore, query: str, feed: str, max_files, after=None) -> None:
+    """Store every new batch of the feed under ``feed``, then call ``after``."""
 
-class RunsState:
-    """A stored, bucketed runs table with the raw text needed to order versions."""
-
-    def __init__(self, store: TableStore, name: str, buckets: int = DEFAULT_BUCKETS):
-        self.store = store
-        self.name = name
-        self.buckets = buckets
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.store.spark
-
-    def exists(self) -> bool:
-        return self.store.exists(self.name)
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        writer = df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.store.path(self.name))
-
-    def reset(self, runner_orders: DataFrame) -> None:
-        """Replace the state with the raw runs table (no feed applied)."""
-        state = with_source_text(runner_orders).withColumn("bucket", bucket_of("order_id", self.buckets))
-        self._write(state, dynamic=False)
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.name)
-
-    def merge(self, run_updates: DataFrame) -> None:
-        """Apply a batch of feed versions (raw text plus ``updated_at``)."""
-        updates = with_source_text(run_updates).withColumn("bucket", bucket_of("order_id", self.buckets))
-        touched = updates.select("bucket").distinct()
-        current = self.read().join(touched, "bucket", "left_semi").drop("bucket")
-        merged = merge_versions(current, updates.drop("bucket")).withColumn(
-            "bucket", bucket_of("order_id", self.buckets)
-        )
-        # The result is materialised before its own input buckets are replaced.
-        self._write(cut_lineage(merged, self.store), dynamic=True)
-
-    def runs(self) -> DataFrame:
-        """The merged runs: clean-runs columns plus ``updated_at``."""
-        return self.read().select(*RUN_COLUMNS, "updated_at")
-
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        store.replace(latest_versions(with_source_text(batch)), f"{feed}/batch={batch_id}")
+        if after:
+            after()
 
-def _run_feed(spark: SparkSession, data_dir: str, store: TableStore, query: str, on_batch, max_files=None) -> None:
-    feed = read_raw_stream(spark, data_dir, "run_updates", max_files)
     (
-        feed.writeStream.foreachBatch(on_batch)
+        read_raw_stream(spark, data_dir, "run_updates", max_files)
+        .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", store.stream_checkpoint(query))
         .trigger(availableNow=True)
         .start()
@@ -82,62 +43,29 @@ def _run_feed(spark: SparkSession, data_dir: str, store: TableStore, query: str,
 
 
 def stream_upsert_runs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Consume run_updates as a stream and keep the stored runs merged with it."""
-    store = TableStore.for_dataset(spark, data_dir)
-    state = RunsState(store, "stream_runs")
-    if not state.exists():
-        state.reset(RawTables(spark, data_dir).runner_orders)
-    _run_feed(spark, data_dir, store, "stream_upsert_runs", lambda batch, _id: state.merge(batch), max_files)
-    return state.runs()
+    """Consume run_updates as a stream and return the runs merged with it.
 
-
-def _runner_counts(runs: DataFrame, sign: int) -> DataFrame:
-    return runs.groupBy("runner_id").agg(
-        (F.count(F.lit(1)) * sign).alias("assigned"), (F.count_if(not_cancelled()) * sign).alias("successful")
-    )
-
-
-def _rates(ledger: DataFrame) -> DataFrame:
-    totals = ledger.groupBy("runner_id").agg(F.sum("assigned").alias("n"), F.sum("successful").alias("ok"))
-    return totals.where(F.col("n") > 0).select(
-        "runner_id", half_up_percent(F.col("ok"), F.col("n")).alias("successful_delivery_percentage")
-    )
+    The merged table is written once per call, after all new batches.
+    """
+    store = TableStore.for_dataset(spark, data_dir)
+    _store_feed(spark, data_dir, store, "stream_upsert_runs", "run_versions", max_files)
+    return store.publish({"runs": merged_runs(RawTables(spark, data_dir).runner_orders, store, "run_versions")}, "stream_runs")["runs"]
 
 
 def stream_runner_success_rate(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep each runner's success percentage current while run versions arrive.
 
-    Per-runner counts are kept as a ledger of deltas, one entry per
-    micro-batch: the counts of the touched orders' rows after the merge minus
-    those before it, so a batch reads only the buckets it touches.  A batch's
-    delta is written before the merge and reused if the batch is replayed, so
-    a replay after a crash neither loses nor repeats a delta.  The published
-    rates are the ledger's sums.
+    The stored rates are computed anew from the merged runs after each batch,
+    so a run that moves to another runner changes both figures.
     """
     store = TableStore.for_dataset(spark, data_dir)
-    state = RunsState(store, "success_runs")
-    if not state.exists():
-        state.reset(RawTables(spark, data_dir).runner_orders)
-        store.replace(_runner_counts(state.runs(), 1), "success_ledger/batch=initial")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        entry = f"success_ledger/batch={batch_id}"
-        # The batch feeds both the delta and the merge; read its files once.
-        batch = batch.persist()
-        if not store.exists(entry):
-            touched = batch.select("order_id").distinct()
-            before = state.runs().join(touched, "order_id", "left_semi")
-            after = merge_versions(
-                state.read().drop("bucket").join(touched, "order_id", "left_semi"), with_source_text(batch)
-            ).select(*RUN_COLUMNS)
-            delta = _runner_counts(after, 1).unionByName(_runner_counts(before, -1))
-            store.replace(delta, entry)
-        state.merge(batch)
-        store.replace(_rates(store.read("success_ledger")), "runner_success_rate")
-        batch.unpersist()
-
-    _run_feed(spark, data_dir, store, "stream_runner_success_rate", on_batch, max_files)
-    return _rates(store.read("success_ledger"))
+    runner_orders = RawTables(spark, data_dir).runner_orders
+    rates = lambda: success_rate_by_runner(merged_runs(runner_orders, store, "success_versions"))
+    _store_feed(
+        spark, data_dir, store, "stream_runner_success_rate", "success_versions", max_files,
+        after=lambda: store.replace(rates(), "runner_success_rate"),
+    )
+    return rates()
 
 
 def _merged_sql() -> str:

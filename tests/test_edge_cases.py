@@ -221,11 +221,15 @@ def test_load_rejects_schema_drift_before_writing(spark):
     store = TableStore.for_dataset(spark, folder)
     with pytest.raises(SchemaMismatch):
         load_raw_tables(spark, folder, store)
-    assert not store.exists("raw_customer_orders")
+    assert not store.exists("raw_versions")
 
 
-@pytest.mark.parametrize("later", ["topping_id string, topping_name string", "topping_id long, topping_name string, price int"])
-def test_load_checks_every_part_before_writing(spark, later):
+@pytest.mark.parametrize("later, row", [
+    ("topping_id string, topping_name string", ("1", "Bacon")),
+    ("topping_id long, topping_name string, price int", (1, "Bacon", 2)),
+    ("topping_id long", (1,)),
+])
+def test_load_checks_every_part_before_writing(spark, later, row):
     import tempfile
 
     from ovenstat.sources.loading import load_raw_tables
@@ -235,14 +239,14 @@ def test_load_checks_every_part_before_writing(spark, later):
     folder = write_dataset(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     store = TableStore.for_dataset(spark, folder)
     load_raw_tables(spark, folder, store).collect()
-    spark.createDataFrame([], later).write.mode("append").parquet(f"{folder}/pizza_toppings.parquet")
+    spark.createDataFrame([row], later).write.mode("append").parquet(f"{folder}/pizza_toppings.parquet")
     spark.createDataFrame([], spark.read.parquet(f"{folder}/runners.parquet").schema).write.mode("overwrite").parquet(
         f"{folder}/runners.parquet"
     )
     with pytest.raises(Exception, match="(?i)schema|declared"):
         load_raw_tables(spark, folder, store)
-    assert store.read("raw_runners").count() == len(SEED_ROWS["runners"])
-    assert store.read("raw_pizza_toppings").count() == len(SEED_ROWS["pizza_toppings"])
+    assert store.published("raw", "runners").count() == len(SEED_ROWS["runners"])
+    assert store.published("raw", "pizza_toppings").count() == len(SEED_ROWS["pizza_toppings"])
 
 
 def test_load_copies_tables_unchanged(spark):
@@ -258,4 +262,19 @@ def test_load_copies_tables_unchanged(spark):
     assert counts == {name: len(rows) for name, rows in SEED_ROWS.items()}
     again = {r.table_name: r.row_count for r in load_raw_tables(spark, folder, store).collect()}
     assert again == counts
-    assert sorted(map(tuple, store.read("raw_runner_orders").collect()), key=str) == sorted(SEED_ROWS["runner_orders"], key=str)
+    assert sorted(map(tuple, store.published("raw", "runner_orders").collect()), key=str) == sorted(SEED_ROWS["runner_orders"], key=str)
+
+
+def test_failed_load_keeps_the_tables_before_it(spark):
+    import tempfile
+
+    from ovenstat.sources.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.publish({"a": spark.range(3), "b": spark.range(4)}, "set")
+    broken = spark.range(9).selectExpr("raise_error('stopped') AS id")
+    with pytest.raises(Exception, match="stopped"):
+        store.publish({"a": spark.range(5), "b": broken}, "set")
+    assert [store.published("set", t).count() for t in "ab"] == [3, 4]
+    store.publish({"a": spark.range(5), "b": spark.range(6)}, "set")
+    assert [store.published("set", t).count() for t in "ab"] == [5, 6]

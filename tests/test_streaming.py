@@ -122,6 +122,27 @@ def test_stream_runner_success_rate(spark, source):
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_success_rates_after_a_stop_between_writes(spark, source, monkeypatch):
+    staged = Staged(spark, source, "run_updates")
+    staged.feed(PARTS)
+    replace = TableStore.replace
+
+    def stop(self, df, name, *rest):
+        if name == "runner_success_rate":
+            raise RuntimeError("stopped")
+        return replace(self, df, name, *rest)
+
+    monkeypatch.setattr(TableStore, "replace", stop)
+    with pytest.raises(Exception, match="stopped"):
+        stream_runs.stream_runner_success_rate(spark, staged.root, max_files=1)
+    monkeypatch.undo()
+    got = stream_runs.stream_runner_success_rate(spark, staged.root, max_files=1)
+    t = RawTables(spark, source)
+    expected = bag(success_rate_by_runner(merge_run_updates(t.runner_orders, t.run_updates)).collect())
+    assert bag(got.collect()) == expected
+    assert bag(TableStore.for_dataset(spark, staged.root).read("runner_success_rate").collect()) == expected
+
+
 def test_stream_record_ratings(spark, source):
     staged = Staged(spark, source, "ratings")
     staged.feed(2)
