@@ -7,18 +7,51 @@ batches. Committing a batch again replaces it, so retries never count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import base64
+import os
+from collections.abc import Callable
+from functools import lru_cache, reduce
+
+import pandas as pd
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenstat.llm.mixing import count_tokens
 from ovenstat.llm.tables import read_table, shared_dir
 
 KEYS = ("source", "lang", "tokenizer")
+# How byte-level BPE vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
+
+
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes) -> tiktoken.Encoding:
+    """A tokenizer from the content of its rank file, built once per Python worker."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+
+
+def bpe_counter(spark: SparkSession, path: str) -> Callable[[str], Column]:
+    """Counts a text column's tokens under the rank file at ``path``, which only the Spark driver needs to see."""
+    with open(path, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
 
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encode = encoding(ranks.value).encode_ordinary
+        return pd.Series([len(encode(text)) if text else 0 for text in texts], dtype="int64")
 
-def signed_counts(docs: DataFrame, sign: int, tokenizer: str = "words-1") -> DataFrame:
-    """Documents and tokens to add (sign 1) or take off (-1), by key. Null texts have no tokens; null keys are a group."""
-    counted = docs.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), count_tokens("text").alias("n"))
+    return count
+
+
+def signed_counts(docs: DataFrame, sign: int, tokenizer: str = "words-1", count: Callable[[str], Column] = count_tokens) -> DataFrame:
+    """Documents and tokens to add (sign 1) or take off (-1), by key. Null texts have no tokens; null keys are a group.
+
+    ``tokenizer`` names the version that ``count`` counts by.
+    """
+    counted = docs.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("n"))
     return counted.groupBy(*KEYS).agg((F.count("*") * sign).alias("documents"), (F.sum("n") * sign).alias("tokens"))
 
 
@@ -35,8 +68,13 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
     ).where("documents != 0")
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit all documents as one batch of inserts and report the totals."""
-    folder = shared_dir(spark)
-    commit_batch(signed_counts(read_table(spark, data_dir, "documents"), 1), folder, 0)
+def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Commit all documents as one batch of inserts, counted by each tokenizer version, and report the totals.
+
+    The rank files lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    vocabularies = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs, folder = read_table(spark, data_dir, "documents"), shared_dir(spark)
+    inserts = [signed_counts(docs, 1, name, bpe_counter(spark, f"{vocabularies}/{name}.tiktoken")) for name in TOKENIZERS]
+    commit_batch(reduce(DataFrame.unionByName, inserts), folder, 0)
     return totals(spark, folder)

@@ -1,5 +1,7 @@
 """Signed batches add up, and a repeated commit changes nothing."""
 
+import base64
+
 from ovenstat.llm import token_rollups as t
 
 
@@ -23,3 +25,16 @@ def test_missing_values_and_no_rows(spark, tmp_path):
     assert got == {(None, "en", 2, 2), ("x", None, 2, 0)}
     t.commit_batch(t.signed_counts(docs.limit(0), 1), none, 0)
     assert t.totals(spark, none).count() == 0
+
+
+def test_versions_are_counted_apart(spark, tmp_path):
+    # A made-up vocabulary: all single bytes, and for the second version one merge.
+    tokens = [bytes([i]) for i in range(256)]
+    for name, known in zip(t.TOKENIZERS, (tokens, [*tokens, b"ab"])):
+        lines = [base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(known)]
+        (tmp_path / f"{name}.tiktoken").write_bytes(b"\n".join(lines))
+    texts = ["abab c", "", None, "\u00e9", "ab" * 20_000]
+    docs = spark.createDataFrame([("a", "en", text, 7) for text in texts], "source string, lang string, text string, n int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {row.tokenizer: (row.documents, row.tokens) for row in t.token_totals(spark, str(tmp_path), str(tmp_path)).collect()}
+    assert got == dict(zip(t.TOKENIZERS, ((5, 40_008), (5, 20_006))))
