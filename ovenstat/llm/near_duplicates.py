@@ -26,6 +26,9 @@ SIMILARITY = 0.8
 # about three pairs in a million share none of them.
 SKETCHES = 32
 KEPT = 5
+# Texts of up to so many shingles may differ in all sketches: one of 5 shingles and one of 4 never agree.
+# They meet over rare shingles instead.
+FEW = 2 * KEPT
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -196,18 +199,25 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     ).withColumn("key", F.unhex(F.md5("text")))
 
-    @F.pandas_udf("array<long>")
-    def look(texts: pd.Series) -> pd.Series:
-        marks = (shingles(word_hashes(value)) for value in texts)
-        return pd.Series([sketch(m).view("int64") if len(m) else [] for m in marks])
+    @F.pandas_udf("sketches array<long>, few boolean")
+    def look(texts: pd.Series) -> pd.DataFrame:
+        marks = [shingles(word_hashes(value)) for value in texts]
+        return pd.DataFrame({
+            "sketches": pd.Series([sketch(m).view("int64") if len(m) else [] for m in marks], dtype=object),
+            "few": pd.Series([0 < len(m) <= FEW for m in marks], dtype=bool),
+        })
 
     # Copies of a text make equal rows here, so only distinct texts meet below.
-    sketched = stored(rows.select("doc_id", "key", look("text").alias("sketches")))
-    distinct = sketched.groupBy("key").agg(F.first("sketches").alias("sketches"))
+    sketched = stored(rows.select("doc_id", "key", look("text").alias("look")).select("doc_id", "key", "look.*"))
+    distinct = sketched.groupBy("key").agg(F.first("sketches").alias("sketches"), F.first("few").alias("few"))
     entries = distinct.select("key", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(entries.join(shared, "sketch"))
-    involved = members.groupBy("key").agg(F.sum("n").alias("weight"))
+    short = stored(distinct.where("few").select("key"))
+    involved = (
+        members.select("key", "n").unionByName(short.withColumn("n", F.lit(0).cast("long")))
+        .groupBy("key").agg(F.sum("n").alias("weight"))
+    )
     texts = stored(rows.groupBy("key").agg(F.first("text").alias("text")).join(involved, "key"))
 
     # First each text meets the one in its buckets that shares most sketches with others. The
@@ -220,12 +230,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     edges = stored(confirmed(first, texts))
     classes = connected(edges)
-    # Then the texts that share a bucket but no class yet; inside a class more links would change nothing.
+    # Then the texts that share a bucket but no class yet, and all short ones; inside a class more links would change nothing.
     placed = stored(
         members.join(classes, members["key"] == classes["node"], "left").select("sketch", "key", F.coalesce("root", "key").alias("root"))
     )
     mixed_buckets = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    undecided = placed.join(mixed_buckets.select("sketch"), "sketch").select("key", "root").distinct()
+    short_placed = short.join(classes, F.col("key") == F.col("node"), "left").select("key", F.coalesce("root", "key").alias("root"))
+    undecided = placed.join(mixed_buckets.select("sketch"), "sketch").select("key", "root").unionByName(short_placed).distinct()
     across = rare_pairs(texts.join(undecided, "key"))
     classes = connected(edges.unionByName(confirmed(across, texts)))
     rooted = sketched.select("doc_id", "key").join(classes, F.col("key") == F.col("node"), "left").select(

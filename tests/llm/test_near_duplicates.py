@@ -48,6 +48,9 @@ def test_classes_match_brute_force(spark):
     rows += [(len(rows) + i, t) for i, t in enumerate(
         [None, "", "one two", "One  two", "a " * 3000, "a " * 2990, "b c " * 2000, rows[0][1], rows[0][1], "x" * 50_000]
     )]
+    for size in (8, 9, 9, 10, 12):
+        text = base(size)
+        rows += [(len(rows) + i, " ".join(t)) for i, t in enumerate([text, text[1:], text[:-1]])]
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], "doc_id long, text string, key string, size int")
     got = {r.doc_id: r.class_id for r in n.near_duplicate_classes(docs).collect()}
     assert {frozenset(i for i in got if got[i] == c) for c in got.values()} == brute_force(rows)
