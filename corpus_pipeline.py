@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenstat.llm.decontamination import benchmark_overlap
-from ovenstat.llm.mixing import mix_sources
+from ovenstat.llm.mixing import mixed_texts
 from ovenstat.llm.near_duplicates import without_near_duplicates
 from ovenstat.llm.personal_data import personal_data_spans, redacted
 from ovenstat.llm.tables import read_table, stored
@@ -45,8 +45,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How much of each remaining document the training mix takes."""
-    return mix_sources(docs)
+    """The training text: pieces of the remaining documents in the order of the mix."""
+    return mixed_texts(docs)
 
 
 STAGES = [

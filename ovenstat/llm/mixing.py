@@ -10,6 +10,7 @@ every stretch of the mix holds each source close to its share.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ ROWS_PER_BUCKET = 4096
 SLOTS_PER_CHUNK = 65_536
 # 2^64 divided by the golden ratio, made odd: multiples of it modulo 2^64 are the golden-ratio points.
 GOLDEN = np.uint64(11400714819323198485)
+TOKEN = re.compile(r"[^ \t\n\r\x0b\f]+")
 
 
 @F.pandas_udf(T.LongType())
@@ -37,6 +39,16 @@ def count_tokens(texts: pd.Series) -> pd.Series:
     return pd.Series([len(t.encode("utf-8", "replace").split()) if t else 0 for t in texts], dtype="int64")
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """The text of each token range. White space goes with the token before it, so that all pieces together are the text."""
+    out = []
+    for text, first, last in zip(texts, starts, stops, strict=True):
+        at = [0, *[m.start() for m in TOKEN.finditer(text)][1:], len(text)]
+        out.append([text[at[a] : at[b]] for a, b in zip(first, last, strict=True)])
+    return pd.Series(out, dtype=object)
+
+
 def share_targets(sizes: list[int], weights: list[float], total: float, max_repeats: float) -> list[float]:
     """Split ``total`` by weight; no share exceeds ``max_repeats`` times its size, the excess is split again."""
     targets = [0.0] * len(sizes)
@@ -65,7 +77,7 @@ def token_positions(sized: DataFrame) -> DataFrame:
     spread = sized.withColumn("order", F.xxhash64("doc_id")).withColumn(
         "bucket", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(buckets))
     )
-    inside = Window.partitionBy("source_no", "bucket").orderBy("order", "doc_id", "size").rowsBetween(
+    inside = Window.partitionBy("source_no", "bucket").orderBy("order", "doc_id", "size", "digest").rowsBetween(
         Window.unboundedPreceding, -1
     )
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,26 +139,13 @@ def schedule(spark: SparkSession, slots_per_source: list[int]) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-    weights: tuple[float, ...] = WEIGHTS,
-    total_share: float = TOTAL_SHARE,
-    max_repeats: int = MAX_REPEATS,
-    block_tokens: int = BLOCK_TOKENS,
-) -> DataFrame:
-    """How many tokens the mix takes of each document.
-
-    Weights go to the sources in code-point order, repeating, null last.
-    Returns doc_id, source, size, source_size, target and taken. Null and empty
-    texts have size 0 and are never taken; repeated rows count one by one; an
-    empty table gives no rows. A source's taken tokens equal its target but for
-    rounding, and the same input gives the same mix.
-    """
+def planned_mix(
+    docs: DataFrame, doc_id: str, text: str, source: str,
+    weights: tuple[float, ...], total_share: float, max_repeats: int, block_tokens: int,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents at their places in their sources, the pieces of them that each slot plays, and the sources."""
     spark = docs.sparkSession
-    slim = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_tokens(text).alias("size")))
+    slim = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_tokens(text).alias("size"), F.md5(text).alias("digest")))
     by_source = slim.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
     if len(by_source) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
@@ -165,45 +164,97 @@ def mix_sources(
         [(i, r.source, r["size"], t, q, b) for i, (r, t, q, b) in enumerate(zip(by_source, targets, quotas, blocks, strict=True))],
         "source_no int, source string, source_size long, target double, quota long, blocks long",
     ))
-    placed = token_positions(
+    placed = stored(token_positions(
         slim.join(sources.select("source_no", F.col("source").alias("named")), F.col("source").eqNullSafe(F.col("named")))
         .drop("source", "named")
-    )
+    ))
     played = (
         schedule(spark, slots)
         .join(sources, "source_no")
         .withColumn("block", F.col("rank") % F.col("blocks"))
         .withColumn("before", F.floor(F.col("rank") / F.col("blocks")) * F.col("source_size") + F.col("block") * block_tokens)
-        .groupBy("source_no", "block")
-        .agg(F.collect_list(F.least(F.lit(block_tokens), F.col("quota") - F.col("before"))).alias("plays"))
+        .select("source_no", "block", "slot", F.least(F.lit(block_tokens), F.col("quota") - F.col("before")).alias("tokens"))
     )
     # A document meets the blocks its tokens lie in; each play covers the first tokens of its block.
-    overlap = F.aggregate(
-        "plays",
-        F.lit(0).cast("long"),
-        lambda total, tokens: total
-        + F.greatest(F.lit(0), F.least(F.col("lo") + F.col("size"), F.col("block") * block_tokens + tokens)
-                     - F.greatest("lo", F.col("block") * block_tokens)),
-    )
-    taken = (
-        placed.withColumn("block", F.explode(F.sequence(
-            F.floor(F.col("lo") / block_tokens),
-            F.floor((F.col("lo") + F.greatest("size", F.lit(1)) - 1) / block_tokens),
-        )))
-        .join(played, ["source_no", "block"], "left")
-        .withColumn("tokens", F.coalesce(overlap, F.lit(0)))
-        .withColumn("first", F.col("block") == F.floor(F.col("lo") / block_tokens))
-    )
-    return taken_per_document(taken).join(sources, "source_no").select(
+    edge = F.col("block") * block_tokens
+    pieces = (
+        placed.where("size > 0")
+        .withColumn("block", F.explode(F.sequence(F.floor(F.col("lo") / block_tokens), F.floor((F.col("lo") + F.col("size") - 1) / block_tokens))))
+        .join(played, ["source_no", "block"])
+        .withColumn("from", F.greatest("lo", edge))
+        .withColumn("to", F.least(F.col("lo") + F.col("size"), edge + F.col("tokens")))
+        .where(F.col("from") < F.col("to"))
+        .select(
+            "slot", (F.col("from") - edge).alias("place"), "source_no", "lo", "doc_id", "digest",
+            (F.col("from") - F.col("lo")).alias("start"), (F.col("to") - F.col("lo")).alias("stop"),
+        )
+    )
+    return placed, pieces, sources
+
+
+def mixed_texts(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[float, ...] = WEIGHTS,
+    total_share: float = TOTAL_SHARE,
+    max_repeats: int = MAX_REPEATS,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """The mix itself: slot, place, source, doc_id, start, stop and text of every piece.
+
+    Ordered by slot and place (tokens before the piece in its slot) the pieces
+    are the training text. Each holds the document's tokens from start up to
+    stop. Weights and repeats are those of ``mix_sources``.
+    """
+    _, pieces, sources = planned_mix(docs, doc_id, text, source, weights, total_share, max_repeats, block_tokens)
+    # Whole texts travel once, to all their pieces; the id keeps copies of one text apart.
+    plays = pieces.groupBy(F.xxhash64("doc_id").alias("id_hash"), "digest").agg(
+        F.collect_list(F.struct("slot", "place", "source_no", "doc_id", "start", "stop")).alias("plays")
+    )
+    texts = docs.select(F.xxhash64(doc_id).alias("id_hash"), F.md5(text).alias("digest"), F.col(text).alias("whole"))
+    return (
+        plays.join(texts.groupBy("id_hash", "digest").agg(F.first("whole").alias("whole")), ["id_hash", "digest"])
+        .select("plays", cut("whole", "plays.start", "plays.stop").alias("text"))
+        .select(F.explode(F.arrays_zip("plays", "text")).alias("piece"))
+        .select("piece.plays.*", "piece.text")
+        .join(sources, "source_no")
+        .select("slot", "place", "source", "doc_id", "start", "stop", "text")
+    )
+
+
+def mix_sources(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[float, ...] = WEIGHTS,
+    total_share: float = TOTAL_SHARE,
+    max_repeats: int = MAX_REPEATS,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """How many tokens the mix takes of each document.
+
+    Weights go to the sources in code-point order, repeating, null last.
+    Returns doc_id, source, size, source_size, target and taken. Null and empty
+    texts have size 0 and are never taken; repeated rows count one by one; an
+    empty table gives no rows. A source's taken tokens equal its target but for
+    rounding, and the same input gives the same mix.
+    """
+    placed, pieces, sources = planned_mix(docs, doc_id, text, source, weights, total_share, max_repeats, block_tokens)
+    return taken_per_document(placed, pieces).join(sources, "source_no").select(
         "doc_id", "source", "size", "source_size", "target", "taken"
     )
 
 
-def taken_per_document(pieces: DataFrame) -> DataFrame:
-    """Add up the pieces of each document; wordless ones share a position, so each keeps its own row."""
-    whole = pieces.where("size = 0").select("source_no", "doc_id", "size", F.lit(0).cast("long").alias("taken"))
-    summed = pieces.where("size > 0").groupBy("source_no", "lo", "doc_id", "size").agg(F.sum("tokens").alias("taken"))
-    return summed.select("source_no", "doc_id", "size", "taken").unionByName(whole)
+def taken_per_document(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add up the pieces of each document; wordless ones share a position and have none."""
+    tokens = pieces.select("source_no", "lo", (F.col("stop") - F.col("start")).alias("tokens"))
+    every = placed.where("size > 0").select("source_no", "lo", "doc_id", "size")
+    summed = every.join(tokens.groupBy("source_no", "lo").agg(F.sum("tokens").alias("tokens")), ["source_no", "lo"], "left")
+    whole = placed.where("size = 0").select("source_no", "doc_id", "size", F.lit(0).cast("long").alias("taken"))
+    return summed.select("source_no", "doc_id", "size", F.coalesce("tokens", F.lit(0)).alias("taken")).unionByName(whole)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ def test_stages_take_effect(spark, tmp_path):
     ids = {r[0] for r in rows}
     assert set(seen["toxicity"]) == ids - {53}
     assert set(seen["near duplicates"]) == ids - {53, 51}
-    assert set(seen["benchmark decontamination"]) == set(seen["source mix"]) == ids - {51, 52, 53}
+    assert set(seen["benchmark decontamination"]) == set(seen["personal data"]) == ids - {51, 52, 53}
     assert seen["personal data"][54].text.startswith("mail [EMAIL] w")
-    assert sum(r.taken for r in seen["source mix"].values()) > 0
+    mixed, left = docs.collect(), seen["personal data"]
+    assert all(r.text and r.text in left[r.doc_id].text for r in mixed)
+    size = sum(len((r.text or "").split()) for r in left.values())
+    assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * size) <= 3

@@ -41,6 +41,23 @@ def test_mix_of_odd_rows(spark):
     assert Counter(map(tuple, again)) == Counter(map(tuple, got))
 
 
+def test_mix_holds_the_texts_in_order(spark):
+    texts = {i: " ".join(f"d{i}w{k}" for k in range(i * 11 % 70)) + " \n" for i in range(60)}
+    rows = [(i, "abc"[i % 3], t, "x") for i, t in texts.items()] + [(99, "a", None, "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = sorted(mixing.mixed_texts(docs, block_tokens=16).collect(), key=lambda r: (r.slot, r.place))
+    taken, filled = Counter(), Counter()
+    for r in got:
+        assert r.text.split() == texts[r.doc_id].split()[r.start : r.stop] and r.source == "abc"[r.doc_id % 3]
+        assert r.place == filled[r.slot]
+        filled[r.slot] += r.stop - r.start
+        taken[r.doc_id] += r.stop - r.start
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 16
+    assert taken == Counter({r.doc_id: r.taken for r in mixing.mix_sources(docs, block_tokens=16).collect()})
+    # Sources alternate from the start instead of following one another.
+    assert {r.source for r in got if r.slot < 12} == set("abc")
+
+
 def test_schedule_has_low_discrepancy(spark):
     slots = [700, 250, 49, 1, 0]
     rows = sorted((r.slot, r.source_no, r["rank"]) for r in mixing.schedule(spark, slots).collect())
@@ -56,3 +73,4 @@ def test_schedule_has_low_discrepancy(spark):
 
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
+    assert mixing.mixed_texts(spark.createDataFrame([], DOCS)).count() == 0
