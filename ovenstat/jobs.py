@@ -9,11 +9,25 @@ return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 
-from ovenstat.operators import cleaning, lists, merge, quality
-from ovenstat.plans import ingredients, orders, pricing, reports, runners
+from ovenstat.operators import cleaning, history, lists, merge, quality
+from ovenstat.plans import (
+    customers,
+    fairness,
+    fleet,
+    forecast,
+    ingredients,
+    kitchen,
+    orders,
+    payroll,
+    pricing,
+    releases,
+    reports,
+    runners,
+)
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
@@ -330,3 +344,70 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, TableStore.for_dataset(spark, data_dir))
 
 
+# Planning and history -----------------------------------------------------------
+
+def fleet_peak_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_peak_by_day(_t(spark, data_dir).runs)
+
+
+def run_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every run with its time of validity, replacing earlier contents."""
+    t = _t(spark, data_dir)
+    store = TableStore.for_dataset(spark, data_dir)
+    return store.replace(history.run_version_history(t.runner_orders, t.run_updates), "run_history")
+
+
+def weekly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the runners' weekly pay statements, replacing earlier contents."""
+    t = _t(spark, data_dir)
+    store = TableStore.for_dataset(spark, data_dir)
+    versions = history.run_version_history(t.runner_orders, t.run_updates)
+    return store.replace(payroll.weekly_payroll(versions), "pay_statements")
+
+
+def topping_demand_forecast(spark: SparkSession, data_dir: str, start: dt.date | None = None) -> DataFrame:
+    """Store each topping's expected use in the four weeks from ``start``, replacing earlier contents."""
+    t = _t(spark, data_dir)
+    store = TableStore.for_dataset(spark, data_dir)
+    start = start or forecast.default_start(t.lines)
+    weekly = store.replace(forecast.use_by_week(t.lines, t.runs, t.pizza_recipes, t.pizza_toppings, start), "topping_use_by_week")
+    return store.replace(forecast.topping_demand_forecast(weekly, t.pizza_toppings, start), "topping_demand_forecast")
+
+
+def kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return kitchen.kitchen_tickets(t.lines, t.pizza_recipes, t.pizza_toppings)
+
+
+def menu_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return kitchen.menu_affinity(t.lines, t.pizza_names)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(_t(spark, data_dir).lines)
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = customers.SEGMENTS) -> DataFrame:
+    """Segments over the customers' stored behaviour, which the clustering reads many times."""
+    t = _t(spark, data_dir)
+    store = TableStore.for_dataset(spark, data_dir)
+    behaviour = customers.customer_behaviour(pricing.customer_summary(t.lines, t.runs), t.lines)
+    return customers.customer_segments(store.replace(behaviour, "customer_behaviour"), k)
+
+
+def customer_return_chance(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, days: int = customers.RETURN_DAYS
+) -> DataFrame:
+    lines = _t(spark, data_dir).lines
+    return customers.customer_return_chance(lines, start or customers.return_start(lines, days), days)
+
+
+def fair_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return fairness.fair_runner_ratings(fairness.rated_deliveries(t.lines, t.runs, t.kept_ratings))
+
+
+def publish_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the clean tables and the delivery report together; report row counts."""
+    return releases.publish_delivery_tables(_t(spark, data_dir), TableStore.for_dataset(spark, data_dir))

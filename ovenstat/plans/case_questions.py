@@ -10,7 +10,6 @@ question with the table it was stored as and its row count.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,6 @@ from ovenstat.sources.loading import load_raw_tables
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
-# Answers written at the same time; each write is one Spark job.
-CONCURRENT_WRITES = 8
-
 
 def case_answers(t: RawTables, lines: DataFrame, runs: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
     """Every question of the case, keyed by name, over the given clean layer."""
@@ -92,15 +88,12 @@ def answer_case_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = store.replace_bucketed(t.lines, "case_lines", "order_id", buckets)
     runs = store.replace_bucketed(t.runs, "case_runs", "order_id", buckets)
     kept = ratings.kept_ratings(t.ratings, runs)
-    def store_answer(item: tuple[str, DataFrame]) -> DataFrame:
-        name, answer = item
-        table = f"case_{name}"
-        stored = store.replace(answer, table)
-        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("question"), F.lit(store.path(table)).alias("stored_at"), "row_count"
+    answers = case_answers(t, lines, runs, kept)
+    folder = store.release(answers, "case_answers")
+    summaries = [
+        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("question"), F.lit(f"{folder}/{name}").alias("stored_at"), "row_count"
         )
-
-    # The answers are independent, so their writes run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        summaries = list(pool.map(store_answer, case_answers(t, lines, runs, kept).items()))
+        for name in answers
+    ]
     return reduce(DataFrame.unionByName, summaries)

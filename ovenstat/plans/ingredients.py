@@ -85,22 +85,21 @@ def _occurrences(arr: str, t: Column) -> Column:
     return F.size(F.filter(arr, lambda x: x == t))
 
 
-def ingredient_usage(
-    lines: DataFrame, runs: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
-) -> DataFrame:
-    """Toppings used by delivered pizzas: recipe less exclusions (not below 0) plus extras.
+def topping_use(pairs: DataFrame, pizza_recipes: DataFrame, *keys: str) -> DataFrame:
+    """Quantity of each topping id used by line-run ``pairs``, per value of ``keys``.
 
-    Pairs are first counted per distinct (pizza, exclusions, extras)
-    combination, which partial aggregation shrinks map-side; per-topping use
-    is then computed once per combination and weighted by its count.
+    A pizza uses its recipe less exclusions (not below 0) plus extras. Pairs
+    are first counted per distinct (pizza, exclusions, extras) combination,
+    which partial aggregation shrinks map-side; per-topping use is then
+    computed once per combination and weighted by its count.
     """
-    pairs = line_run_pairs(lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"), runs, not_cancelled())
-    combos = pairs.groupBy("pizza_id", "exclusion_ids", "extra_ids").agg(F.count(F.lit(1)).alias("n"))
+    combos = pairs.groupBy(*keys, "pizza_id", "exclusion_ids", "extra_ids").agg(F.count(F.lit(1)).alias("n"))
     recipes = pizza_recipes.select("pizza_id", parse_id_list("toppings").alias("recipe_ids"))
     with_recipe = combos.join(recipes, "pizza_id", "left").withColumn(
         "recipe_ids", F.coalesce("recipe_ids", F.array().cast("array<int>"))
     )
     uses = with_recipe.select(
+        *keys,
         "n",
         F.explode(
             F.transform(
@@ -115,11 +114,19 @@ def ingredient_usage(
             )
         ).alias("u"),
     )
-    totals = uses.groupBy(F.col("u.topping_id").alias("topping_id")).agg(
+    return uses.groupBy(*keys, F.col("u.topping_id").alias("topping_id")).agg(
         F.sum(F.col("u.use") * F.col("n")).cast("bigint").alias("quantity")
     )
+
+
+def ingredient_usage(
+    lines: DataFrame, runs: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+) -> DataFrame:
+    """Toppings used by delivered pizzas: recipe less exclusions (not below 0) plus extras."""
+    pairs = line_run_pairs(lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"), runs, not_cancelled())
     return (
-        totals.where(F.col("quantity") > 0)
+        topping_use(pairs, pizza_recipes)
+        .where(F.col("quantity") > 0)
         .join(pizza_toppings, "topping_id")
         .select(F.col("topping_id").cast("bigint").alias("topping_id"), "topping_name", "quantity")
         .orderBy(F.col("quantity").desc(), "topping_id")

@@ -31,6 +31,15 @@ def _forest_regressor() -> RandomForestRegressor:
     return RandomForestRegressor(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
 
 
+def _weighted(examples: DataFrame, features: list[str]) -> DataFrame:
+    """Equal examples merged into one row with their number as ``weight``.
+
+    Features with few values, such as an hour or a line count, leave far fewer
+    rows for the passes of a fit than there are orders.
+    """
+    return examples.groupBy(*features, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def _fit(examples: DataFrame, features: list[str], estimator) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, estimator]).fit(examples)
@@ -113,11 +122,15 @@ def cancellation_risk(examples: DataFrame, model_path: str | None = None) -> Dat
 
     Without any cancelled order to learn from, every risk is 0.
     """
-    model = _fit(examples, RISK_FEATURES, RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED))
+    # A merged row stands for many orders, so no tree may leave it out by chance.
+    forest = RandomForestClassifier(
+        labelCol="label", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=SEED, bootstrap=False
+    )
+    model = _fit(_weighted(examples, RISK_FEATURES), RISK_FEATURES, forest)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)
-    risk = vector_to_array("probability")[1] if model.numClasses > 1 else F.lit(0.0)
+    risk = vector_to_array("probability")[1] if model.stages[-1].numClasses > 1 else F.lit(0.0)
     return scored.select("order_id", risk.alias("risk"))
 
 
@@ -148,20 +161,26 @@ def duration_estimate(examples: DataFrame, model_path: str | None = None) -> Dat
 
 
 # Jobs -------------------------------------------------------------------------------
+#
+# Examples are stored first: the passes of a fit and the scoring then read one small
+# table instead of joining the raw tables again.
 
 def rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     store = TableStore.for_dataset(spark, data_dir)
-    return rating_model(rating_examples(t.lines, t.runs, t.kept_ratings), store.model_path("rating_model"))
+    examples = store.replace(rating_examples(t.lines, t.runs, t.kept_ratings), "rating_examples")
+    return rating_model(examples, store.model_path("rating_model"))
 
 
 def cancellation_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     store = TableStore.for_dataset(spark, data_dir)
-    return cancellation_risk(cancellation_examples(t.lines, t.runs), store.model_path("cancellation_risk"))
+    examples = store.replace(cancellation_examples(t.lines, t.runs), "cancellation_examples")
+    return cancellation_risk(examples, store.model_path("cancellation_risk"))
 
 
 def duration_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     store = TableStore.for_dataset(spark, data_dir)
-    return duration_estimate(duration_examples(t.runs), store.model_path("duration_estimate"))
+    examples = store.replace(duration_examples(t.runs), "duration_examples")
+    return duration_estimate(examples, store.model_path("duration_estimate"))

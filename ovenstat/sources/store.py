@@ -9,6 +9,10 @@ The root comes from the session: ``spark.ovenstat.store.dir`` when set,
 otherwise the shared folder named by ``spark.checkpoint.dir``, otherwise
 ``spark.sql.warehouse.dir``.  Each input dataset gets its own namespace under
 the root, so two datasets never overwrite each other's tables.
+
+Replacing a table writes its new rows to a folder of their own and then makes
+that folder the current one, so a failed or stopped write leaves the earlier
+contents readable.  Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -17,16 +21,20 @@ import hashlib
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 STORE_CONF = "spark.ovenstat.store.dir"
 # Bumped whenever the layout of stored state changes, so state written by an
 # older layout is never resumed by mistake.
-STORE_LAYOUT = "v3"
+STORE_LAYOUT = "v4"
+# Name of the rows in the version folder of a table stored on its own.
+TABLE = "rows"
+# Tables of one version written at the same time; each write is one Spark job.
+CONCURRENT_WRITES = 8
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -77,11 +85,11 @@ class TableStore:
     def model_path(self, name: str) -> str:
         return f"{self.root}/_models/{name}"
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+    def read(self, name: str) -> DataFrame:
+        """Table ``name``: its current version, or the files a stream or :meth:`overwrite` put there."""
+        if self.exists(f"{name}_versions"):
+            return self.published(name, TABLE)
+        return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         try:
@@ -90,32 +98,53 @@ class TableStore:
         except AnalysisException:
             return False
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing earlier contents; read it back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as table ``name`` in place of earlier contents; read it back.
+
+        Until the write is complete, readers find the earlier contents.
+        """
+        return self.publish({TABLE: df}, name)[TABLE]
+
+    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` in the folder ``name``, over a stopped attempt at the same rows; read it back.
+
+        For parts of a table that a replay writes again, such as a stream's batches.
+        """
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def publish(self, tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
-        """Store ``tables`` together as a new version of ``name``; read them back.
+        """Store ``tables`` together as a new version of ``name``; read them back."""
+        folder = self.release(tables, name)
+        return {table: self.spark.read.parquet(f"{folder}/{table}") for table in tables}
+
+    def release(self, tables: dict[str, DataFrame], name: str) -> str:
+        """Store ``tables`` together as a new version of ``name``; return the version's folder.
 
         Every version has its own folder, and one row written at the end makes
         it the current one. A stop or failure before that leaves the version
         before it as it was. Earlier versions stay until their owner removes them.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
-        for table, df in tables.items():
-            df.write.parquet(self.path(f"{folder}/{table}"))
-        version = self.spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published"))
+        # The tables are independent, so their writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            list(pool.map(lambda table: tables[table].write.parquet(self.path(f"{folder}/{table}")), tables))
+        version = self.spark.range(1).select(
+            F.lit(folder).alias("folder"),
+            F.array(*map(F.lit, tables)).alias("tables"),
+            F.current_timestamp().alias("published"),
+        )
         version.coalesce(1).write.mode("append").parquet(self.path(f"{name}_versions"))
-        return {table: self.read(f"{folder}/{table}") for table in tables}
+        return self.path(folder)
+
+    def current(self, name: str) -> dict[str, DataFrame]:
+        """All tables of the current version of ``name``, from one release."""
+        version = self.spark.read.parquet(self.path(f"{name}_versions")).orderBy(F.desc("published")).first()
+        return {table: self.spark.read.parquet(self.path(f"{version.folder}/{table}")) for table in version.tables}
 
     def published(self, name: str, table: str) -> DataFrame:
         """``table`` of the current version of ``name``."""
-        current = self.read(f"{name}_versions").orderBy(F.desc("published")).first()
-        return self.read(f"{current.folder}/{table}")
+        return self.current(name)[table]
 
     def table_name(self, name: str) -> str:
         """Catalog name of stored table ``name``, unique to this store."""

@@ -104,7 +104,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str, max_files: int | N
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.window("order_time", "1 hour").alias("w"), "order_id").agg(F.count(F.lit(1)).alias("lines"))
-        store.replace(
+        store.overwrite(
             counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_id", "lines"),
             f"hourly_window_orders/batch={batch_id}",
         )

@@ -40,9 +40,9 @@ def record_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RawTables(spark, data_dir)
     export = f"export={export_id(spark, raw_path(data_dir, 'ratings'))}"
     classified = classify_ratings(tables.ratings, tables.runs)
-    store.replace(classified.where(F.col("reason").isNotNull()), f"{QUARANTINE_TABLE}/{export}")
+    store.overwrite(classified.where(F.col("reason").isNotNull()), f"{QUARANTINE_TABLE}/{export}")
     kept = classified.where(F.col("reason").isNull()).select("order_id", "rating")
-    return store.replace(kept, f"{KEPT_TABLE}/{export}")
+    return store.overwrite(kept, f"{KEPT_TABLE}/{export}")
 
 
 def stream_record_ratings(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def _store_feed(spark: SparkSession, data_dir: str, store: TableStore, query: st
     """Store every new batch of the feed under ``feed``, then call ``after``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace(latest_versions(with_source_text(batch)), f"{feed}/batch={batch_id}")
+        store.overwrite(latest_versions(with_source_text(batch)), f"{feed}/batch={batch_id}")
         if after:
             after()
 

@@ -1,7 +1,7 @@
 """A ten-order sample of a small pizza shop, as raw tables.
 
-Made-up sample data of a small pizza shop; the expected answers in the tests
-were worked out by hand from these rows.
+The rows are those of a published teaching sample; the expected answers in the
+tests were worked out by hand from them.
 """
 
 from __future__ import annotations

@@ -6,9 +6,10 @@ import pytest
 
 from conftest import assert_matches_sql
 from ovenstat import jobs
-from ovenstat.operators import cleaning, lists, quality, ratings
-from ovenstat.plans import ingredients, orders, pricing, reports, runners
+from ovenstat.operators import cleaning, history, lists, quality, ratings
+from ovenstat.plans import customers, fairness, fleet, ingredients, kitchen, orders, payroll, pricing, releases, reports, runners
 from ovenstat.sources import loading
+from ovenstat.streaming import alerts
 from ovenstat.streaming import lines as stream_lines
 from ovenstat.streaming import ratings as stream_ratings
 from ovenstat.streaming import runs as stream_runs
@@ -79,6 +80,15 @@ CASES = [
     ("stream_runner_success_rate", stream_runs.stream_runner_success_rate, stream_runs.STREAM_RUNNER_SUCCESS_RATE_SQL),
     ("repeat_customer_rate", jobs.repeat_customer_rate, orders.REPEAT_CUSTOMER_RATE_SQL),
     ("courier_idle_time", jobs.courier_idle_time, runners.COURIER_IDLE_TIME_SQL),
+    ("stream_late_pickups", alerts.stream_late_pickups, alerts.LATE_PICKUPS_SQL),
+    ("fleet_peak_by_day", jobs.fleet_peak_by_day, fleet.FLEET_PEAK_BY_DAY_SQL),
+    ("run_version_history", jobs.run_version_history, history.RUN_VERSION_HISTORY_SQL),
+    ("menu_affinity", jobs.menu_affinity, kitchen.MENU_AFFINITY_SQL),
+    ("kitchen_tickets", jobs.kitchen_tickets, kitchen.KITCHEN_TICKETS_SQL),
+    ("customer_retention_cohorts", jobs.customer_retention_cohorts, customers.CUSTOMER_RETENTION_COHORTS_SQL),
+    ("publish_delivery_tables", jobs.publish_delivery_tables, releases.PUBLISH_DELIVERY_TABLES_SQL),
+    ("weekly_payroll", jobs.weekly_payroll, payroll.WEEKLY_PAYROLL_SQL),
+    ("fair_runner_ratings", jobs.fair_runner_ratings, fairness.FAIR_RUNNER_RATINGS_SQL),
 ]
 
 

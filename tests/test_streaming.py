@@ -20,6 +20,7 @@ from ovenstat.plans.runners import success_rate_by_runner
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.schemas import RAW_TABLES
 from ovenstat.sources.store import TableStore
+from ovenstat.streaming import alerts as stream_alerts
 from ovenstat.streaming import lines as stream_lines
 from ovenstat.streaming import ratings as stream_ratings
 from ovenstat.streaming import runs as stream_runs
@@ -174,3 +175,35 @@ def test_record_ratings_reads_a_replaced_export(spark, source):
     assert bag(store.read("ratings").select("order_id", "rating").collect()) == sorted(expected)
     rejected = sum(rejected_ratings(spark.read.parquet(part), runs).count() for part in staged.parts[:2])
     assert store.read("ratings_quarantine").count() == rejected
+
+
+def test_late_pickups_from_two_streams_in_any_order(spark, source):
+    lines_first, runs_first = Staged(spark, source, "customer_orders"), Staged(spark, source, "runner_orders")
+    t = RawTables(spark, source)
+    expected = bag(stream_alerts.late_pickups(t.lines, t.runs).collect())
+    assert expected
+    for staged in (lines_first, runs_first):
+        # The other table is there as a whole, before most rows of the staged one.
+        got = run_in_steps(spark, staged, stream_alerts.stream_late_pickups, "stream_late_pickups")
+        assert bag(got.collect()) == expected
+
+
+def test_late_pickup_is_exact_and_raised_once(spark):
+    import datetime as dt
+
+    from seed import SEED_ROWS, frame, write_dataset
+
+    placed = dt.datetime(2021, 1, 1, 12)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    line = lambda order, minute=0: (order, 1, 1, None, None, placed + dt.timedelta(minutes=minute))
+    run = lambda order, pickup: (order, 5, pickup, "1", "1", "Customer Cancellation")
+    write_dataset(spark, folder, SEED_ROWS | {
+        "customer_orders": [line(1), line(2), line(2, 1), line(3, 1), line(4)],
+        "runner_orders": [run(1, "2021-01-01 12:30:00"), run(2, "2021-01-01 12:31:01"), run(3, "2021-01-01 12:30:30"), run(4, None)],
+    })
+    alert = [(2, 5, "2021-01-01 12:31:01")]
+    assert bag(stream_alerts.stream_late_pickups(spark, folder).collect()) == alert
+    # The same run again, and an earlier line of order 3.
+    frame(spark, "runner_orders", [run(2, "2021-01-01 12:31:01")]).write.mode("append").parquet(f"{folder}/runner_orders.parquet")
+    frame(spark, "customer_orders", [line(3)]).write.mode("append").parquet(f"{folder}/customer_orders.parquet")
+    assert bag(stream_alerts.stream_late_pickups(spark, folder).collect()) == alert + [(3, 5, "2021-01-01 12:30:30")]
