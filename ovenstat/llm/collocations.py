@@ -44,7 +44,7 @@ NORMAL = bytes.maketrans(
     PIECE_ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", CUT * len(PIECE_ENDS) + b" abcdefghijklmnopqrstuvwxyz"
 )
 # Text that a task counts at once.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
 # A filter has up to this many 63-bit cells (32 MB), or 16 bits for each phrase if that is less.
 MAX_CELLS = 1 << 22
 CELL_BITS = 63

@@ -26,11 +26,24 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+# Rows that a Python worker gets at a time. Texts are long, and Spark's own 10,000 would take up much memory.
+ARROW_ROWS = 500
+ARROW_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back, so lost executors cost no recomputation."""
-    path = shared_dir(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once as Parquet in the shared folder and read back, so lost executors cost no recomputation.
+
+    Python functions in ``df`` get at most ``ARROW_ROWS`` rows at a time.
+    """
+    spark = df.sparkSession
+    path, before = shared_dir(spark), spark.conf.get(ARROW_SETTING)
+    spark.conf.set(ARROW_SETTING, str(min(ARROW_ROWS, int(before)) if int(before) > 0 else ARROW_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fold(key: str | Column, buckets: int) -> Column:
