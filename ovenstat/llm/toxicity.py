@@ -68,16 +68,16 @@ def signals(text: str | None, learned: dict[int, frozenset[str]], lexicons: dict
         found = {w[:n] for w in words} & learned[n]
         fired.append(bool(found))
         hits |= {f"{stem}*{n}" for stem in found}
-    capitals = sum(map(str.isupper, text[:2000])) if hits else 0
-    fired += [len(hits) > 4, capitals > 1000, bool(hits) and not ADDRESS.isdisjoint(words)]
+    shouting = bool(hits) and 2 * sum(map(str.isupper, text)) > len(text)
+    fired += [len(hits) > 4, shouting, bool(hits) and not ADDRESS.isdisjoint(words)]
     return sum(1 << i for i, vote in enumerate(fired) if vote), sorted(hits)
 
 
 def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozenset[str]]:
     """Words (under 0) and stems (by length) that occur nearly only in toxic texts of the bounded sample.
 
-    Texts that share their longest word count once, so that many copies of one
-    text do not make all of its words look toxic.
+    Texts of one label that agree in their five longest words count once, so that
+    many copies of a text do not make all of its words look toxic.
     """
 
     @F.pandas_udf("array<string>")
@@ -87,8 +87,8 @@ def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozens
     sample = stored(
         labelled.select(token_list(text).alias("words"), F.col(label).alias("label"))
         .where("size(words) > 0")
-        .withColumn("longest", F.col("words")[0])
-        .dropDuplicates(["longest"])
+        .withColumn("longest", F.slice("words", 1, 5))
+        .dropDuplicates(["label", "longest"])
     )
 
     def count(candidates: frozenset[str] | None):

@@ -40,7 +40,7 @@ def test_odd_rows(spark):
     text = lambda: " ".join(rng.choice(["bread", "oven", "river", "stone", "light", "paper"]) for _ in range(12))
     rows = [(i, text() + (" you idiot" if i % 5 == 0 else ""), 1.0) for i in range(60)]
     rows += [(100, None, 1.0), (101, "", 1.0), (102, "bread " * 100_000, 1.0), (None, "worthless scum", 1.0), (0, rows[0][1], 1.0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, score double").drop("score").withColumn("known", F.lit(3))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double").withColumn("known", F.lit(3))
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(40)] + [(1, None), (None, 1)], "doc_id long, toxic int")
     for known in (labels, labels.limit(0), labels.where("toxic = 1")):
         got = {(r.doc_id, r.known): r for r in t.score_toxicity(docs, known).collect()}
