@@ -20,9 +20,9 @@ from ovenstat.llm.toxicity import score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the texts that are not predicted toxic; null and empty texts stay."""
-    text = docs.withColumn("_text", F.col("text"))
-    scored = score_toxicity(text, read_table(spark, data_dir, "labels"), text="_text")
-    return scored.where("predicted = 0").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    scored = score_toxicity(whole, read_table(spark, data_dir, "labels"))
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,11 +37,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind; n_chars follows the new text where it was given."""
-    found = personal_data_spans(docs)
+    """Replace personal data by its kind; n_chars, where given, follows the new text."""
+    found = personal_data_spans(docs.select(F.struct("*").alias("row"), "text"))
     text = F.when(F.col("text").isNotNull(), redacted("text", F.concat("base", "added")))
-    length = F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long"))
-    return found.withColumn("text", text).withColumn("n_chars", length).select(*docs.columns)
+    length = F.when(F.col("row.n_chars").isNotNull(), F.length("text").cast("long")) if "n_chars" in docs.columns else None
+    new = {"text": F.col("text"), "n_chars": length}
+    return found.withColumn("text", text).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

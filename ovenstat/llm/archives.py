@@ -220,7 +220,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     A null page is an empty payload; an empty table makes no records.
     """
     folder = shared_dir(spark)
-    folder = folder if ":" in folder else f"file://{folder}"
+    if ":" not in folder:
+        # A path without a scheme lies in Spark's default file system, for Python workers as well.
+        folder = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/") + folder
+        folder = folder.replace("file:/", "file:///", 1) if re.match("file:/[^/]", folder) else folder
     pages = mark_revisits(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), "page_id", "html")
     records = read_packages(write_packages(pages, folder), folder)
     return records.select(

@@ -13,12 +13,10 @@ from collections.abc import Callable
 from functools import lru_cache, reduce
 
 import pandas as pd
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenstat.llm.mixing import count_tokens
-from ovenstat.llm.tables import read_table, shared_dir
 
 KEYS = ("source", "lang", "tokenizer")
 # How byte-level BPE vocabularies split a text before merging.
@@ -27,8 +25,10 @@ TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 
 
 @lru_cache(maxsize=4)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes):
     """A tokenizer from the content of its rank file, built once per Python worker."""
+    import tiktoken
+
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
@@ -46,13 +46,14 @@ def bpe_counter(spark: SparkSession, path: str) -> Callable[[str], Column]:
     return count
 
 
-def signed_counts(docs: DataFrame, sign: int, tokenizer: str = "words-1", count: Callable[[str], Column] = count_tokens) -> DataFrame:
+def signed_counts(docs: DataFrame, sign: int | Column, tokenizer: str = "words-1", count: Callable[[str], Column] = count_tokens) -> DataFrame:
     """Documents and tokens to add (sign 1) or take off (-1), by key. Null texts have no tokens; null keys are a group.
 
-    ``tokenizer`` names the version that ``count`` counts by.
+    ``sign`` may differ by row. ``tokenizer`` names the version that ``count`` counts by.
     """
-    counted = docs.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("n"))
-    return counted.groupBy(*KEYS).agg((F.count("*") * sign).alias("documents"), (F.sum("n") * sign).alias("tokens"))
+    signs = (sign if isinstance(sign, Column) else F.lit(sign)).alias("sign")
+    counted = docs.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), signs, count("text").alias("n"))
+    return counted.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("n") * F.col("sign")).alias("tokens"))
 
 
 def commit_batch(changes: DataFrame, folder: str, batch: int) -> None:
@@ -68,13 +69,16 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
     ).where("documents != 0")
 
 
-def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Commit all documents as one batch of inserts, counted by each tokenizer version, and report the totals.
+def tokenizer_counters(spark: SparkSession, tokenizer_dir: str | None = None) -> dict[str, Callable[[str], Column]]:
+    """A counter for each tokenizer version, from the rank files in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return {name: bpe_counter(spark, f"{folder}/{name}.tiktoken") for name in TOKENIZERS}
+
+
+def apply_changes(changes: DataFrame, counters: dict[str, Callable[[str], Column]], folder: str, batch: int) -> None:
+    """Count and commit one batch of changes: ``sign, source, lang, text`` rows.
 
-    The rank files lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    An insert has sign 1 and a delete -1; a revised text is a delete of the old
+    and an insert of the new one.
     """
-    vocabularies = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    docs, folder = read_table(spark, data_dir, "documents"), shared_dir(spark)
-    inserts = [signed_counts(docs, 1, name, bpe_counter(spark, f"{vocabularies}/{name}.tiktoken")) for name in TOKENIZERS]
-    commit_batch(reduce(DataFrame.unionByName, inserts), folder, 0)
-    return totals(spark, folder)
+    commit_batch(reduce(DataFrame.unionByName, [signed_counts(changes, F.col("sign"), name, count) for name, count in counters.items()]), folder, batch)

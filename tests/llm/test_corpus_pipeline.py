@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,7 +16,9 @@ def test_stages_take_effect(spark, tmp_path):
     rows = [(i, text(), "en", f"s{i % 3}", 300) for i in range(40)]
     rows += [(50, twin, "en", "s0", 1), (51, twin + " more", "en", "s1", 1), (52, f"so {passage}", "en", "s1", 1)]
     rows += [(53, "you worthless pathetic idiot " + text(), "en", "s1", 1), (54, "mail a@b.example " + text(), "en", "s2", None), (55, None, None, None, None)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    # Columns of the user's own, named like ones that the stages work with.
+    clash = {name: F.lit(7) for name in ("score", "predicted", "base", "added", "row")}
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").withColumns(clash).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([(53, 1), *((i, 0) for i in range(30))], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs, seen = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
@@ -27,6 +31,7 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(seen["toxicity"]) == ids - {53}
     assert set(seen["near duplicates"]) == ids - {53, 51}
     assert set(seen["benchmark decontamination"]) == set(seen["personal data"]) == ids - {51, 52, 53}
+    assert all(r[name] == 7 for r in seen["personal data"].values() for name in clash)
     assert seen["personal data"][54].text.startswith("mail [EMAIL] w")
     mixed, left = docs.collect(), seen["personal data"]
     assert all(r.text and r.text in left[r.doc_id].text for r in mixed)

@@ -2,6 +2,8 @@
 
 import base64
 
+from pyspark.sql import functions as F
+
 from ovenstat.llm import token_rollups as t
 
 
@@ -35,6 +37,12 @@ def test_versions_are_counted_apart(spark, tmp_path):
         (tmp_path / f"{name}.tiktoken").write_bytes(b"\n".join(lines))
     texts = ["abab c", "", None, "\u00e9", "ab" * 20_000]
     docs = spark.createDataFrame([("a", "en", text, 7) for text in texts], "source string, lang string, text string, n int")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    got = {row.tokenizer: (row.documents, row.tokens) for row in t.token_totals(spark, str(tmp_path), str(tmp_path)).collect()}
+    counters, folder = t.tokenizer_counters(spark, str(tmp_path)), str(tmp_path / "totals")
+    t.apply_changes(docs.withColumn("sign", F.lit(1)), counters, folder, 0)
+    got = {row.tokenizer: (row.documents, row.tokens) for row in t.totals(spark, folder).collect()}
     assert got == dict(zip(t.TOKENIZERS, ((5, 40_008), (5, 20_006))))
+    taken_off = docs.where("text is null or length(text) > 9").withColumn("sign", F.lit(-1))
+    for _ in range(2):
+        t.apply_changes(taken_off, counters, folder, 1)
+        got = {row.tokenizer: (row.documents, row.tokens) for row in t.totals(spark, folder).collect()}
+        assert got == dict(zip(t.TOKENIZERS, ((3, 8), (3, 6))))
