@@ -62,9 +62,9 @@ def validate_raw_tables(
 ) -> DataFrame:
     """One row per check with the number of failing rows (0 when none fail).
 
-    Each raw table is scanned once: its rows are flagged through left joins
-    to lookups (menu, runners, per-order facts) and a single aggregation
-    counts every check of that table.
+    Each raw table's rows are flagged through left joins to lookups (menu,
+    runners, per-order facts), and a single aggregation counts every check of
+    that table. The lookups read their raw tables again.
     """
     flag = F.lit(True)
     known_toppings = pizza_toppings.select(F.collect_set("topping_id").alias("ids")).scalar()
