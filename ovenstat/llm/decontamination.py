@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ovenstat.llm.tables import read_table
+from ovenstat.llm.tables import read_table, stored
 
 # A word is a run of ASCII digits and letters and of all characters beyond ASCII (in UTF-8: bytes from 0x80).
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
-# Items are matched in blocks of at most about this many characters, which bounds what is broadcast.
-BLOCK_CHARS = 16_000_000
+# Items are matched in blocks of about this many characters, which bounds what is broadcast.
+BLOCK_CHARS = 4_000_000
 
 OVERLAP = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -71,7 +71,10 @@ def prefix_index(items: list[tuple[str | None, list[bytes]]], counts: dict[bytes
         for window in windows(item, width):
             place = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i]))
             index[window[place]][place, len(window)][window].add(item_id)
-    return {word: {at: dict(found) for at, found in places.items()} for word, places in index.items()}
+    # Most windows belong to one item, so equal groups of ids are kept once.
+    groups: dict = {}
+    share = lambda ids: groups.setdefault(frozenset(ids), tuple(ids))
+    return {word: {at: {w: share(ids) for w, ids in found.items()} for at, found in places.items()} for word, places in index.items()}
 
 
 def find_windows(text: list[bytes], index: dict) -> tuple[list[list[int]], set[str]]:
@@ -86,7 +89,7 @@ def find_windows(text: list[bytes], index: dict) -> tuple[list[list[int]], set[s
                 ids = found.get(tuple(text[start : start + length]))
                 if ids:
                     spans.append([start, start + length])
-                    items |= ids
+                    items.update(ids)
     return merged(spans), items
 
 
@@ -114,8 +117,8 @@ def benchmark_overlap(
     """``docs`` with a struct column ``output``: ``n_words``, covered word ``spans`` and the ``items`` found.
 
     Documents are only scanned, never shuffled. Items are taken in blocks of
-    bounded size, one narrow step each, so a large benchmark costs more steps
-    and not more memory. Null and wordless texts match nothing; repeated items
+    bounded size. Each further block starts from the written result of the one
+    before, so a large benchmark costs more passes and not more memory. Null and wordless texts match nothing; repeated items
     count once by id; items without an id mark words but are not listed.
     """
     context = docs.sparkSession.sparkContext
@@ -132,6 +135,10 @@ def benchmark_overlap(
         vocabulary = context.broadcast({word for _, item in rows for word in item})
         index = context.broadcast(prefix_index(rows, word_counts(docs, text, vocabulary) if rows else {}, width))
         out = out.withColumn(output, matcher(index)(F.col(text), F.col(output)))
+        vocabulary.destroy()
+        if block < blocks - 1:
+            out = stored(out)
+            index.destroy()
     return out
 
 
