@@ -6,6 +6,8 @@ reported so they can be fixed at the source or set aside.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,15 @@ def unmatched_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> Da
     )
 
 
+def _as_rows(counts: DataFrame) -> DataFrame:
+    """One row of named counts as (check_name, failing_rows) rows; no rows to count is 0."""
+    stacked = ", ".join(f"'{name}', coalesce(`{name}`, 0L)" for name in counts.columns)
+    return counts.selectExpr(f"stack({len(counts.columns)}, {stacked}) AS (check_name, failing_rows)")
+
+
 def _count_failures(df: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
     """One pass over ``df`` counting the rows that fail each named check."""
-    counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    stacked = ", ".join(f"'{name}', `{name}`" for name in checks)
-    return counts.selectExpr(f"stack({len(checks)}, {stacked}) AS (check_name, failing_rows)")
+    return _as_rows(df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()]))
 
 
 def validate_raw_tables(
@@ -62,52 +68,41 @@ def validate_raw_tables(
 ) -> DataFrame:
     """One row per check with the number of failing rows (0 when none fail).
 
-    Each raw table's rows are flagged through left joins to lookups (menu,
-    runners, per-order facts), and a single aggregation counts every check of
-    that table. The lookups read their raw tables again.
+    Rows are counted per order and per runner before they meet other tables, so
+    a busy runner's runs are one row in the join. Only pickups are compared with
+    their order's time run by run.
     """
-    flag = F.lit(True)
     known_toppings = pizza_toppings.select(F.collect_set("topping_id").alias("ids")).scalar()
-    menu = pizza_names.select("pizza_id", flag.alias("_on_menu")).distinct()
-    run_orders = runner_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_runs_rows"))
-    # Row-local checks are evaluated before any join, so only ids and flags move.
-    flagged_lines = customer_orders.withColumn("_known", known_toppings).select(
-        "order_id",
-        "pizza_id",
-        (has_junk_token("exclusions") | has_junk_token("extras")).alias("_junk"),
-        F.exists(
+    menu = pizza_names.select(F.collect_set("pizza_id").alias("ids")).scalar()
+    lines = customer_orders.withColumns({"_known": known_toppings, "_menu": menu})
+    line_checks = _count_failures(lines, {
+        "lines_unknown_pizza": ~F.coalesce(F.array_contains("_menu", F.col("pizza_id")), F.lit(False)),
+        "lines_junk_token": has_junk_token("exclusions") | has_junk_token("extras"),
+        "lines_unknown_topping": F.exists(
             F.concat(parse_id_list("exclusions"), parse_id_list("extras")),
             lambda i: ~F.array_contains(F.col("_known"), i.cast("bigint")),
-        ).alias("_unknown_topping"),
-    )
-    lines = flagged_lines.join(menu, "pizza_id", "left").join(run_orders.select("order_id", "_runs_rows"), "order_id", "left")
-    line_checks = _count_failures(lines, {
-        "lines_unknown_pizza": F.col("_on_menu").isNull(),
-        "lines_junk_token": F.col("_junk"),
-        "lines_unknown_topping": F.col("_unknown_topping"),
-        "lines_without_run": F.col("_runs_rows").isNull(),
+        ),
     })
 
-    first_order = customer_orders.groupBy("order_id").agg(F.min("order_time").alias("_first_time"))
-    known_runners = runners.select("runner_id", flag.alias("_known_runner")).distinct()
-    run_rows = (
-        runner_orders.select(
-            "order_id", "runner_id", bad_value_reason().alias("_bad"),
-            parse_pickup_time("pickup_time").alias("_pickup"),
-        )
-        .join(run_orders, "order_id", "left")
-        .join(first_order, "order_id", "left")
-        .join(known_runners, "runner_id", "left")
+    orders = customer_orders.groupBy("order_id").agg(F.min("order_time").alias("_first_time"), F.count(F.lit(1)).alias("_lines"))
+    run_orders = runner_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_runs"))
+    order_checks = _as_rows(orders.join(run_orders, "order_id", "full").agg(
+        F.sum(F.when(F.col("_runs").isNull(), F.col("_lines"))).alias("lines_without_run"),
+        F.sum(F.when(F.col("order_id").isNotNull() & (F.col("_runs") > 1), F.col("_runs"))).alias("runs_repeated_order"),
+    ))
+    runner_checks = _as_rows(
+        runner_orders.groupBy("runner_id").agg(F.count(F.lit(1)).alias("_runs"))
+        .join(runners, "runner_id", "left_anti")
+        .agg(F.sum("_runs").alias("runs_unknown_runner"))
     )
-    run_checks = _count_failures(run_rows, {
-        "runs_repeated_order": F.col("_runs_rows") > 1,
+    run_rows = runner_orders.select("order_id", bad_value_reason().alias("_bad"), parse_pickup_time("pickup_time").alias("_pickup"))
+    run_checks = _count_failures(run_rows.join(orders, "order_id", "left"), {
         "runs_bad_value": F.col("_bad").isNotNull(),
-        "runs_unknown_runner": F.col("_known_runner").isNull(),
-        "runs_pickup_not_after_order": F.coalesce(F.col("_pickup") <= F.col("_first_time"), F.lit(False)),
+        "runs_pickup_not_after_order": F.col("_pickup") <= F.col("_first_time"),
     })
     rejected = classify_ratings(ratings, clean_runs(runner_orders))
     rating_checks = _count_failures(rejected, {"ratings_rejected": F.col("reason").isNotNull()})
-    return line_checks.unionByName(run_checks).unionByName(rating_checks)
+    return reduce(DataFrame.unionByName, [line_checks, order_checks, runner_checks, run_checks, rating_checks])
 
 
 # DuckDB cross-checks.
