@@ -87,7 +87,10 @@ def _numbered(rows: DataFrame, order: str) -> DataFrame:
 
 
 def _blocks(numbered: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per block: its root, and its leaves with their steps up to that root."""
+    """One row per leaf: its steps up to the root of its block, and that root.
+
+    A block with all its steps is large, so it only exists while its leaves are written one by one.
+    """
     leaves = F.array_sort(F.collect_list(F.struct("position", "leaf", *payload)))
     blocks = numbered.groupBy("group", "size", F.expr(f"position div {BLOCK}").alias("block")).agg(leaves.alias("leaves"))
     level = F.col("leaves.leaf")
@@ -111,7 +114,7 @@ def _blocks(numbered: DataFrame, payload: list[str]) -> DataFrame:
         return F.filter(F.array(*found), lambda s: s.isNotNull())
 
     with_steps = F.transform("leaves", lambda leaf: F.struct(leaf.alias("row"), path(leaf).alias("steps")))
-    return blocks.withColumn("root", level[0]).select("group", "size", "block", "root", with_steps.alias("leaves"))
+    return blocks.select("group", "size", "block", level[0].alias("root"), F.explode(with_steps).alias("_leaf")).select("*", "_leaf.*").drop("_leaf")
 
 
 def _climb(blocks: DataFrame) -> DataFrame:
@@ -147,12 +150,10 @@ def _climb(blocks: DataFrame) -> DataFrame:
 
 def _trees(leaves: DataFrame, order: str, payload: list[str]) -> DataFrame:
     """One tree per ``group``: ``group, leaf``, the payload columns, ``root`` and ``steps`` for every leaf."""
-    blocks = stored(_blocks(_numbered(leaves, order), payload))
+    each = stored(_blocks(_numbered(leaves, order), payload))
     same = F.col("group").eqNullSafe(F.col("_group")) & (F.col("block") == F.col("_block"))
-    each = blocks.join(_climb(blocks), same).select("group", "tree_root", "upper", F.explode("leaves").alias("l"))
-    return each.select(
-        "group", "l.row.leaf", *[f"l.row.{c}" for c in payload],
-        F.col("tree_root").alias("root"), F.concat("l.steps", "upper").alias("steps"),
+    return each.join(_climb(each.where(F.col("row.position") % BLOCK == 0)), same).select(
+        "group", "row.leaf", *[f"row.{c}" for c in payload], F.col("tree_root").alias("root"), F.concat("steps", "upper").alias("steps")
     )
 
 

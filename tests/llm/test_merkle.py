@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from ovenstat.llm.merkle import document_manifest, folded, leaf_digest, merkle_proofs
+from ovenstat.llm.merkle import _blocks, _numbered, document_manifest, folded, leaf_digest, merkle_proofs
 
 
 def sha(text: str) -> str:
@@ -91,3 +91,10 @@ def test_document_manifest_finds_changed_texts(spark, tmp_path):
         untouched = zlib.crc32(str(i).encode()) % 3 != 0 or not text or not any("A" <= c <= "Z" for c in text)
         assert got[i].verified == untouched
         assert (got[i].folded_root == got[i].root) == untouched
+
+
+def test_stored_rows_hold_one_proof_each(spark):
+    """Readers take thousands of rows at a time, so a row must not hold a whole block of proofs."""
+    leaves = spark.range(1100).select(F.lit("a").alias("group"), F.col("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    rows = _blocks(_numbered(leaves, "key"), ["key"]).select(F.length(F.to_json(F.struct("*"))).alias("size")).collect()
+    assert len(rows) == 1100 and max(r["size"] for r in rows) < 3000
