@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from ovenstat.operators.cleaning import clean_order_lines, clean_runs
 from ovenstat.operators.history import run_version_history
 from ovenstat.operators.merge import merge_run_updates

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from ovenstat import jobs
 from ovenstat.operators.cleaning import clean_order_lines
 from ovenstat.plans import ingredients, orders, pricing

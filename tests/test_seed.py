@@ -159,7 +159,7 @@ def test_whole_case_job_stores_every_answer(spark):
 def test_bucketed_clean_layer_gives_the_same_answers(spark, t):
     import tempfile
 
-    from conftest import bag
+    from comparing import bag
     from ovenstat.sources.store import TableStore
 
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))

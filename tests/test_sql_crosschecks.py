@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from comparing import assert_matches_sql
 from ovenstat import jobs
 from ovenstat.operators import cleaning, history, lists, quality, ratings
 from ovenstat.plans import customers, fairness, fleet, ingredients, kitchen, orders, payroll, pricing, releases, reports, runners

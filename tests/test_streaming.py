@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from ovenstat.operators.cleaning import clean_order_lines, clean_runs
 from ovenstat.operators.merge import merge_run_updates
 from ovenstat.operators.ratings import kept_ratings, rejected_ratings
@@ -207,3 +207,9 @@ def test_late_pickup_is_exact_and_raised_once(spark):
     frame(spark, "runner_orders", [run(2, "2021-01-01 12:31:01")]).write.mode("append").parquet(f"{folder}/runner_orders.parquet")
     frame(spark, "customer_orders", [line(3)]).write.mode("append").parquet(f"{folder}/customer_orders.parquet")
     assert bag(stream_alerts.stream_late_pickups(spark, folder).collect()) == alert + [(3, 5, "2021-01-01 12:30:30")]
+
+
+def test_late_pickups_keep_no_stream_state(spark, source):
+    """State of a stream is held in executor memory and would grow with every order."""
+    stream_alerts.stream_late_pickups(spark, source).collect()
+    assert not os.path.exists(f"{TableStore.for_dataset(spark, source).stream_checkpoint('stream_late_pickups')}/state")
