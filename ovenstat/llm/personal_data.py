@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenstat.llm.tables import read_table, stored
@@ -47,8 +47,6 @@ BLOCK = 1000  # code points
 # What stands before a number that belongs to an earlier one.
 GOES_ON = r"(?:^|[0-9])[ ()./+-]*$"
 HINTS = r"(?i)\b(?:mail|phone|tel|call|mobile|fax|card|contact|kontakt|correo)"
-# Documents whose candidates the trees are fitted on, at most about this many.
-SAMPLE_DOCUMENTS = 20_000
 # Added spans are more likely than not, or score as high as all but this share of the confirmed ones in some loose form.
 MISSED_SHARE = 0.05
 
@@ -161,22 +159,21 @@ def fit_trees(found: DataFrame):
     Loose spans are no examples: whether they are personal data is the question.
     A kind that has no confirmed span in a loose form has no least score.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, found.count()))
-    # By content, so that the sample doesn't depend on how rows are spread over partitions.
-    drawn = F.pmod(F.xxhash64("_strict", "_refused", "_loose"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = found.where(drawn) if share < 1 else found
     rewritten = [rewritten_examples(kind, i) for kind, forms in REWRITTEN.items() for i in range(len(forms))]
     # A refused number that a loose pattern finds, or that goes on from an earlier one, may be personal data after all.
     refused = F.filter("_refused", lambda s: ~s["value"].rlike(LOOSE["phone"]) & ~s["before"].rlike(GOES_ON))
     every = F.concat(examples(F.col("_strict"), 1.0), *rewritten, examples(refused, 0.0))
-    rows = stored(sample.select(F.explode(every).alias("c")).select("c.*"))
+    # Many spans look alike, so every distinct example is kept once with its number.
+    rows = stored(found.select(F.explode(every).alias("c")).groupBy("c.x", "c.label", "c.form").agg(F.count("*").cast("double").alias("n")))
     if rows.select("label").distinct().count() < 2:
         return None
-    fit_on = rows.select("label", "form", array_to_vector("x").alias("features"))
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(fit_on)
-    scores = model.transform(fit_on.where("form != ''")).select("form", vector_to_array("probability")[1].alias("p"))
+    fit_on = rows.select("label", "form", "n", array_to_vector("x").alias("features"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="n").fit(fit_on)
+    scores = model.transform(fit_on.where("form != ''")).groupBy("form", vector_to_array("probability")[1].alias("p")).agg(F.sum("n").alias("n"))
+    form = Window.partitionBy("form")
+    reached = scores.withColumn("reached", F.sum("n").over(form.orderBy("p")) >= MISSED_SHARE * F.sum("n").over(form)).where("reached")
     limits: dict[str, float] = {}
-    for form, least in scores.groupBy("form").agg(F.percentile_approx("p", MISSED_SHARE)).collect():
+    for form, least in reached.groupBy("form").agg(F.min("p")).collect():
         kind = form.split()[0]
         limits[kind] = min(least, limits.get(kind, 0.5))
     trees = [(tree.toDebugString.split("\n")[1:], weight) for tree, weight in zip(model.trees, model.treeWeights, strict=True)]

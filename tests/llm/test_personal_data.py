@@ -90,3 +90,13 @@ def test_redaction_of_a_long_text_with_thousands_of_addresses(spark):
     row = p.personal_data_spans(spark.createDataFrame([(text,)], "text string")).select("base", "added", p.redacted("text", F.col("base")).alias("t")).first()
     assert [(s.start, s.stop) for s in row.base] == [m.span() for m in re.finditer(PLAIN["email"], text)]
     assert row.added == [] and row.t == re.sub(PLAIN["email"], "[EMAIL]", text)
+
+
+def test_rare_examples_count_however_many_documents_there_are(spark, monkeypatch):
+    """One refused number among 30,000 documents with an address is still an example."""
+    drawn = []
+    fit = p.GBTClassifier.fit
+    monkeypatch.setattr(p.GBTClassifier, "fit", lambda self, rows: drawn.append(rows.groupBy("label").agg(F.sum("n")).collect()) or fit(self, rows))
+    docs = spark.range(30_001).select(F.when(F.col("id") == 0, "room 12 34").otherwise(F.concat(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"), F.lit("@b.example"))).alias("text"))
+    p.personal_data_spans(docs)
+    assert {r[0]: r[1] for rows in drawn for r in rows}[0.0] == 1 and sum(r[1] for rows in drawn for r in rows if r[0] == 1) >= 30_000
