@@ -28,6 +28,7 @@ from ovenstat.plans import (
     reports,
     runners,
 )
+from ovenstat.session import shuffles_for
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
@@ -393,7 +394,9 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = customers.SEG
     t = _t(spark, data_dir)
     store = TableStore.for_dataset(spark, data_dir)
     behaviour = customers.customer_behaviour(pricing.customer_summary(t.lines, t.runs), t.lines)
-    return customers.customer_segments(store.replace(behaviour, "customer_behaviour"), k)
+    with shuffles_for(spark, t.lines.count()):
+        behaviour = store.replace(behaviour, "customer_behaviour")
+    return customers.customer_segments(behaviour, k)
 
 
 def customer_return_chance(
