@@ -5,7 +5,8 @@ each bit is predicted from several contexts: the words one, two and three places
 back, and none. Their counts come from all training tokens and lie in hashed
 tables. A gate chooses the weights that combine the predictions, and a last table
 refines the result by what happened at similar predictions. Weights and refinement
-are learned online.
+are learned online from all training texts: every task learns from its own share,
+and the results are averaged by how often each part of them was used.
 
 All other words share one code. Which of them it is follows from its own
 frequency or, for new words, from its spelling: its bytes are predicted in the same
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -33,10 +35,9 @@ SLOTS = 1 << 20
 FREQUENT_WORDS = 50_000
 # The tables of word contexts grow with the vocabulary up to this size, so that every task can hold them.
 MOST_WORD_SLOTS = 1 << 21
-# Mixing weights are fitted on about so many distinct words and characters of text. The counts come from all.
-MIXER_WORDS = 100_000
-MIXER_CHARACTERS = 3_000_000
-PIECE = 2_000
+# Weights are learned in one step from so many texts or distinct words.
+TEXTS_PER_STEP = 10
+WORDS_PER_STEP = 500
 WORDS_PER_TASK = 500_000
 TOKENS_PER_TASK = 2_000_000
 STEPS = 33  # of the refinement table, over log-odds from -8 to 8
@@ -71,6 +72,8 @@ class Mixer:
         self.weights = np.full((16 * 16, inputs), 1 / inputs)
         self.rate = 0.5
         self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (256, 1))
+        # How many decisions each row of weights and each cell of the refinement was learned from.
+        self.gates, self.cells = np.zeros(len(self.weights)), np.zeros(self.refined.shape)
 
     def settle(self) -> Mixer:
         """Keep only what predictions need: log-odds and how often each place was seen."""
@@ -105,13 +108,16 @@ class Mixer:
         for at, bits, node, _ in decided:
             _, plain, inputs, gate, step = self.predict(at, bits, node, own=1.0)
             error = bits - plain
-            total = np.bincount(gate, minlength=len(self.weights)) + 50
+            used = np.bincount(gate, minlength=len(self.weights))
+            self.gates += used
+            total = used + 50
             for k in range(self.weights.shape[1]):
                 self.weights[:, k] += self.rate * np.bincount(gate, error * inputs[k], len(self.weights)) / total
             cell = node * STEPS + step
             seen = np.bincount(cell, minlength=self.refined.size).reshape(self.refined.shape)
             ones = np.bincount(cell, bits, self.refined.size).reshape(self.refined.shape)
             self.refined = (self.refined * 200 + ones) / (200 + seen)
+            self.cells += seen
 
     def log10(self, decided: Iterable[Decision], size: int) -> np.ndarray:
         """log10 of the probability of all bits of each of ``size`` items."""
@@ -188,6 +194,32 @@ def bit_counts(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decis
     return table.ravel()[: places * 2].reshape(-1, 2)
 
 
+def fitted(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decision]], places: int, inputs: int, step: int) -> Mixer:
+    """Counts, weights and refinement learned from the decisions of all rows, ``step`` rows at a time."""
+    mixer = Mixer(bit_counts(rows, decided, places), inputs)
+    start = rows.sparkSession.sparkContext.broadcast(mixer)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = copy(start.value)
+        own.gates, own.cells = np.zeros_like(own.gates), np.zeros_like(own.cells)
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                own.learn(decided(batch.iloc[first : first + step]))
+        parts = own.weights * own.gates[:, None], own.gates, own.refined * own.cells, own.cells
+        yield pd.DataFrame([[part.tobytes() for part in parts]], columns=["weights", "gates", "refined", "cells"])
+
+    totals = [np.zeros(part.shape) for part in (mixer.weights, mixer.gates, mixer.refined, mixer.cells)]
+    for row in stored(rows.mapInPandas(learn, "weights binary, gates binary, refined binary, cells binary")).toLocalIterator():
+        for total, part in zip(totals, row, strict=True):
+            total += np.frombuffer(part).reshape(total.shape)
+    start.destroy()
+    weights, mixer.gates, refined, mixer.cells = totals
+    # What no decision used stays as it was.
+    mixer.weights = np.where(mixer.gates[:, None] > 0, weights / np.maximum(mixer.gates, 1)[:, None], mixer.weights)
+    mixer.refined = np.where(mixer.cells > 0, refined / np.maximum(mixer.cells, 1), mixer.refined)
+    return mixer.settle()
+
+
 def fitted_speller(vocabulary: DataFrame, types: int) -> Mixer:
     """Predicts the bytes of a word; each distinct training word counts once."""
 
@@ -195,15 +227,8 @@ def fitted_speller(vocabulary: DataFrame, types: int) -> Mixer:
         for start in range(0, len(batch), 20_000):
             yield from decisions(list(batch["word"].iloc[start : start + 20_000]))
 
-    seen = vocabulary.where("c > 0").select("word")
-    mixer = Mixer(bit_counts(seen.coalesce(int(types // WORDS_PER_TASK) + 1), spelled, len(ORDERS) * SLOTS), len(ORDERS))
-    share = int(min(1.0, MIXER_WORDS / max(1, types)) * 1_000_000)
-    # In a fixed shuffled order, so that online learning sees words at random.
-    shuffled = seen.where(F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < share).select(F.xxhash64("word", F.lit(1)), "word")
-    sample = [bytes(word) for _, word in sorted(shuffled.collect())]
-    for start in range(0, len(sample), 1000):
-        mixer.learn(decisions(sample[start : start + 1000]))
-    return mixer.settle()
+    seen = vocabulary.where("c > 0").select("word").coalesce(int(types // WORDS_PER_TASK) + 1)
+    return fitted(seen, spelled, len(ORDERS) * SLOTS, len(ORDERS), WORDS_PER_STEP)
 
 
 def fitted_coder(texts: DataFrame, codes: WordCodes, tokens: int) -> Mixer:
@@ -215,21 +240,7 @@ def fitted_coder(texts: DataFrame, codes: WordCodes, tokens: int) -> Mixer:
             yield from held.value.decisions(*group)
 
     few = texts.coalesce(int(tokens // TOKENS_PER_TASK) + 1)
-    mixer = Mixer(bit_counts(few, coded, len(CONTEXTS) * codes.slots), len(CONTEXTS))
-    # Pieces from anywhere in any text, so that long texts count by their length.
-    length = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    share = int(min(1.0, MIXER_CHARACTERS / max(1, length)) * 1_000_000_000)
-    pieces = (
-        texts.where("text != ''").select("text", F.xxhash64("text").alias("key"))
-        .select("text", "key", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PIECE).cast("int"))).alias("i"))
-        .where(F.pmod(F.xxhash64("key", "i"), F.lit(1_000_000_000)) < share)
-        .select(F.xxhash64("i", "key").alias("order"), F.substring("text", F.col("i") * PIECE + 1, F.lit(PIECE)).alias("piece"))
-    )
-    sample = [r.piece for r in sorted(pieces.collect())]
-    for start in range(0, len(sample), 10):
-        for group in codes.read(sample[start : start + 10]):
-            mixer.learn(codes.decisions(*group))
-    return mixer.settle()
+    return fitted(few, coded, len(CONTEXTS) * codes.slots, len(CONTEXTS), TEXTS_PER_STEP)
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:

@@ -99,3 +99,13 @@ def test_held_out_texts_beat_the_base_score(spark, data_root):
     scored = c.text_probabilities(spark, f"{data_root}/sf0.1").where("held_out")
     total = scored.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
     assert total.score > 0.96 * total.base
+
+
+def test_weights_are_learned_from_every_word(spark, monkeypatch):
+    """130,000 made-up words: each of their bytes and ends is a decision that the weights have seen."""
+    words = spark.range(100_000, 230_000).select(F.col("id").cast("string").cast("binary").alias("word"), F.lit(1).alias("c"))
+    learned = []
+    settle = c.Mixer.settle
+    monkeypatch.setattr(c.Mixer, "settle", lambda self: learned.append(self.gates.sum()) or settle(self))
+    c.fitted_speller(words, 130_000)
+    assert learned == [130_000 * 7 * 8]
