@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ovenstat.llm import personal_data
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -37,3 +38,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(r.text and r.text in left[r.doc_id].text for r in mixed)
     size = sum(len((r.text or "").split()) for r in left.values())
     assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * size) <= 3
+
+
+def test_redaction_learns_from_all_documents(spark, monkeypatch):
+    """30,000 documents with made-up addresses: each of them is an example."""
+    weights = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: weights.append(rows.where("label = 1 and form = ''").agg(F.sum("n")).first()[0]) or fit(self, rows))
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    docs = spark.range(30_001).select(F.when(F.col("id") == 0, "room 12 34").otherwise(F.concat(name, F.lit("@b.example"))).alias("text"))
+    corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert weights == [30_000]
