@@ -10,6 +10,7 @@ an expression too.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from functools import reduce
@@ -49,6 +50,8 @@ GOES_ON = r"(?:^|[0-9])[ ()./+-]*$"
 HINTS = r"(?i)\b(?:mail|phone|tel|call|mobile|fax|card|contact|kontakt|correo)"
 # Added spans are more likely than not, or score as high as all but this share of the confirmed ones in some loose form.
 MISSED_SHARE = 0.05
+BINS = 32
+ALL_EXAMPLES = 10_000
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -165,10 +168,13 @@ def fit_trees(found: DataFrame):
     every = F.concat(examples(F.col("_strict"), 1.0), *rewritten, examples(refused, 0.0))
     # Many spans look alike, so every distinct example is kept once with its number.
     rows = stored(found.select(F.explode(every).alias("c")).groupBy("c.x", "c.label", "c.form").agg(F.count("*").cast("double").alias("n")))
-    if rows.select("label").distinct().count() < 2:
+    sizes = [row["count"] for row in rows.groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return None
+    # Beyond ALL_EXAMPLES and the square of the bins, the trees would look for their limits in a sample only.
+    bins = BINS if sum(sizes) <= ALL_EXAMPLES else max(BINS, math.isqrt(sum(sizes)) + 1)
     fit_on = rows.select("label", "form", "n", array_to_vector("x").alias("features"))
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="n").fit(fit_on)
+    model = GBTClassifier(maxIter=10, maxDepth=3, maxBins=bins, seed=1, weightCol="n").fit(fit_on)
     scores = model.transform(fit_on.where("form != ''")).groupBy("form", vector_to_array("probability")[1].alias("p")).agg(F.sum("n").alias("n"))
     form = Window.partitionBy("form")
     reached = scores.withColumn("reached", F.sum("n").over(form.orderBy("p")) >= MISSED_SHARE * F.sum("n").over(form)).where("reached")

@@ -37,8 +37,8 @@ STEMS = (4, 5, 6)
 VOTERS = (*LEXICONS, "known_words", *(f"stem_{n}" for n in STEMS), "repeated", "shouting", "addressed")
 ADDRESS = {"you", "your", "du", "tu", "toi", "vous", "usted"}
 
-# Labelled texts that the stems and the classifier are fitted on, at most about this many.
-SAMPLE_ROWS = 20_000
+# Words and stems that a task counts before it hands them in.
+SIGNS_AT_ONCE = 100_000
 MIN_TEXTS = 7
 MIN_PRECISION = 0.8
 FEATURES = 1 << 16
@@ -74,7 +74,7 @@ def signals(text: str | None, learned: dict[int, frozenset[str]], lexicons: dict
 
 
 def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozenset[str]]:
-    """Words (under 0) and stems (by length) that occur nearly only in toxic texts of the bounded sample.
+    """Words (under 0) and stems (by length) that occur nearly only in toxic texts.
 
     Texts of one label that agree in their five longest words count once, so that
     many copies of a text do not make all of its words look toxic.
@@ -84,33 +84,27 @@ def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozens
     def token_list(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(tokens(t), key=lambda w: (-len(w), w)))
 
-    sample = stored(
+    # No filter on the words: Spark would apply it to all texts before they meet their labels.
+    distinct = stored(
         labelled.select(token_list(text).alias("words"), F.col(label).alias("label"))
-        .where("size(words) > 0")
         .withColumn("longest", F.slice("words", 1, 5))
         .dropDuplicates(["label", "longest"])
     )
 
-    def count(candidates: frozenset[str] | None):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total: Counter[str] = Counter()
-            for batch in batches:
-                for words in batch["words"]:
-                    found = signs(set(words))
-                    total.update(found if candidates is None else found & candidates)
-            if total:
-                yield pd.DataFrame({"sign": list(total), "n": list(total.values())})
-
-        return run
-
-    def counts(label_value: int, candidates: frozenset[str] | None) -> dict[str, int]:
-        rows = sample.where(F.col("label") == label_value).select("words").mapInPandas(count(candidates), "sign string, n long")
-        least = MIN_TEXTS if candidates is None else 1
-        return {r.sign: r.n for r in rows.groupBy("sign").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()}
-
-    toxic = counts(1, None)
-    clean = counts(0, frozenset(toxic)) if toxic else {}
-    kept = [s for s, n in toxic.items() if n / (n + clean.get(s, 0)) >= MIN_PRECISION]
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: Counter[tuple[str, int]] = Counter()
+        counted = lambda: pd.DataFrame([(sign, label, n) for (sign, label), n in total.items()], columns=["sign", "label", "n"])
+        for batch in batches:
+            for words, value in zip(batch["words"], batch["label"], strict=True):
+                total.update((sign, value) for sign in signs(set(words)))
+                if len(total) > SIGNS_AT_ONCE:
+                    yield counted()
+                    total.clear()
+        yield counted()
+
+    of = lambda value: F.sum(F.when(F.col("label") == value, F.col("n")).otherwise(0))
+    uses = distinct.select("words", "label").mapInPandas(count, "sign string, label int, n long").groupBy("sign").agg(of(1).alias("toxic"), of(0).alias("clean"))
+    kept = [r.sign for r in uses.where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) >= MIN_PRECISION)).select("sign").collect()]
     return {0: frozenset(s for s in kept if "*" not in s)} | {
         n: frozenset(s[:-2] for s in kept if s.endswith(f"*{n}")) for n in STEMS
     }
@@ -181,10 +175,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
         .groupBy(F.col(doc_id).alias("_labelled_id")).agg(F.max(label).cast("int").alias("_known"))
     )
-    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
-    sampled = known.where(F.pmod(F.xxhash64("_labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     learned = spark.sparkContext.broadcast(
-        learn_signs(docs.join(sampled, F.col(doc_id) == F.col("_labelled_id")).select(text, "_known"), text, "_known")
+        learn_signs(docs.join(known, F.col(doc_id) == F.col("_labelled_id")).select(text, "_known"), text, "_known")
     )
 
     @F.pandas_udf("_votes int, _hits array<string>")
@@ -205,23 +197,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         "_votes int, p double",
     ))
     # Each example counts for both classes, by how much the label model believes in them.
-    rows = labelled.agg(F.count("_labelled_id"), F.count("*")).first()
-    part = min(1.0, SAMPLE_ROWS / max(1, rows[0] or rows[1]))
-    examples = labelled.where(F.pmod(F.xxhash64(F.lit(1), doc_id), F.lit(1_000_000)) < int(part * 1_000_000))
-    if rows[0]:
-        examples = examples.where("_labelled_id is not null")
+    examples = labelled.where("_labelled_id is not null") if (patterns["_known"] >= 0).any() else labelled
     hashing = HashingTF(inputCol="_marks", outputCol="_features", numFeatures=FEATURES, binary=True)
     # Votes are features beside the hits, so that a rare stem of a known kind counts at once.
     marks = F.concat("_hits", *(
         F.when(F.col("_votes").bitwiseAND(F.lit(1 << i)) != 0, F.array(F.lit(f"voter {name}"))).otherwise(F.array().cast("array<string>"))
         for i, name in enumerate(VOTERS)
     ))
-    weighted = examples.join(believed, "_votes").withColumn("_marks", marks).select(
+    # Texts with the same marks are one example with their joint weight.
+    weighted = stored(examples.join(believed, "_votes").withColumn("_marks", marks).select(
         "_marks", F.explode(F.array(
             F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")),
         )).alias("side"),
-    ).groupBy("_marks", "side.label").agg(F.sum("side.weight").alias("weight"))
+    ).groupBy("_marks", "side.label").agg(F.sum("side.weight").alias("weight")))
     model = LogisticRegression(
         featuresCol="_features", rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction",
         weightCol="weight", regParam=1e-5, maxIter=40,

@@ -100,3 +100,15 @@ def test_rare_examples_count_however_many_documents_there_are(spark, monkeypatch
     docs = spark.range(30_001).select(F.when(F.col("id") == 0, "room 12 34").otherwise(F.concat(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"), F.lit("@b.example"))).alias("text"))
     p.personal_data_spans(docs)
     assert {r[0]: r[1] for rows in drawn for r in rows}[0.0] == 1 and sum(r[1] for rows in drawn for r in rows if r[0] == 1) >= 30_000
+
+
+def test_limits_are_looked_for_in_all_examples(spark, monkeypatch):
+    """15,000 addresses that all look different: the trees read every one of them when they choose limits."""
+    read = []
+    fit = p.GBTClassifier.fit
+    monkeypatch.setattr(p.GBTClassifier, "fit", lambda self, rows: read.append((rows.count(), self.getMaxBins() ** 2)) or fit(self, rows))
+    times = lambda text, count: F.repeat(F.lit(text), F.expr(count))
+    address = F.concat(times("a", "id % 50 + 1"), times("1", "(id div 50) % 20"), F.lit("@b"), times(".c", "id div 1000 + 1"))
+    p.personal_data_spans(spark.range(15_001).select(F.when(F.col("id") == 15_000, "room 12 34").otherwise(address).alias("text")))
+    [(examples, limit)] = read
+    assert 15_000 < examples <= limit

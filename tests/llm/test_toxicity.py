@@ -48,3 +48,13 @@ def test_odd_rows(spark):
     got = {r.doc_id: r.predicted for r in t.score_toxicity(docs, labels).collect()}
     assert got[50] == 1 and got[51] == got[100] == got[101] == got[102] == 0
     assert t.score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_rare_insults_are_learned_however_many_labels_there_are(spark):
+    """Nine of 60,000 labelled texts hold an insult that is made up for the test."""
+    noise = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    texts = F.when(F.col("id") < 9, F.concat(F.lit("you zorblax "), noise)).when(F.col("id") == 60_000, "what a zorblax").otherwise(noise)
+    docs = spark.range(60_002).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    labels = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") < 9).cast("int").alias("toxic"))
+    got = {r.doc_id: r.predicted for r in t.score_toxicity(docs, labels).where("doc_id >= 60000").collect()}
+    assert got == {60_000: 1, 60_001: 0}
