@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenstat import session
 from ovenstat.operators import cleaning, history, lists, merge, quality
 from ovenstat.plans import (
     customers,
@@ -28,7 +29,6 @@ from ovenstat.plans import (
     reports,
     runners,
 )
-from ovenstat.session import shuffles_for
 from ovenstat.sources.raw import RawTables
 from ovenstat.sources.store import TableStore
 
@@ -394,7 +394,7 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = customers.SEG
     t = _t(spark, data_dir)
     store = TableStore.for_dataset(spark, data_dir)
     behaviour = customers.customer_behaviour(pricing.customer_summary(t.lines, t.runs), t.lines)
-    with shuffles_for(spark, t.lines.count()):
+    with session.shuffles_for(spark, t.lines.count()):
         behaviour = store.replace(behaviour, "customer_behaviour")
     return customers.customer_segments(behaviour, k)
 
