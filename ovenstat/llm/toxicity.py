@@ -42,6 +42,8 @@ SIGNS_AT_ONCE = 100_000
 MIN_TEXTS = 7
 MIN_PRECISION = 0.8
 FEATURES = 1 << 16
+# Bits that tell which ids may have a label, at most half a million numbers for each task.
+BITMAP = 1 << 25
 
 
 def tokens(text: str | None) -> set[str]:
@@ -73,6 +75,20 @@ def signals(text: str | None, learned: dict[int, frozenset[str]], lexicons: dict
     return sum(1 << i for i, vote in enumerate(fired) if vote), sorted(hits)
 
 
+def possibly_labelled(docs: DataFrame, doc_id: str, known: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not among the ``_labelled_id`` of ``known``; none of the others is lost.
+
+    A bitmap of id hashes decides, so that texts without a label are not moved to
+    meet the labels. Its size is bounded; with more labels it lets more rows pass.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column.cast(docs.schema[doc_id].dataType)), F.lit(BITMAP))
+    bits = known.select(place(F.col("_labelled_id")).alias("_at")).groupBy(F.floor(F.col("_at") / 64).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_at % 64 as int))")).alias("_bits")
+    )
+    found = docs.withColumn("_at", place(F.col(doc_id))).withColumn("_word", F.floor(F.col("_at") / 64)).join(F.broadcast(bits), "_word")
+    return found.where("getbit(_bits, cast(_at % 64 as int)) = 1").select(*docs.columns)
+
+
 def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozenset[str]]:
     """Words (under 0) and stems (by length) that occur nearly only in toxic texts.
 
@@ -81,13 +97,12 @@ def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozens
     """
 
     @F.pandas_udf("array<string>")
-    def token_list(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(tokens(t), key=lambda w: (-len(w), w)))
+    def longest(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sorted(tokens(t), key=lambda w: (-len(w), w))[:5])
 
-    # No filter on the words: Spark would apply it to all texts before they meet their labels.
-    distinct = stored(
-        labelled.select(token_list(text).alias("words"), F.col(label).alias("label"))
-        .withColumn("longest", F.slice("words", 1, 5))
+    distinct = (
+        labelled.select(F.col(text).alias("text"), F.col(label).alias("label"))
+        .withColumn("longest", longest("text"))
         .dropDuplicates(["label", "longest"])
     )
 
@@ -95,16 +110,17 @@ def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozens
         total: Counter[tuple[str, int]] = Counter()
         counted = lambda: pd.DataFrame([(sign, label, n) for (sign, label), n in total.items()], columns=["sign", "label", "n"])
         for batch in batches:
-            for words, value in zip(batch["words"], batch["label"], strict=True):
-                total.update((sign, value) for sign in signs(set(words)))
+            for words, value in zip(batch["text"].map(tokens), batch["label"], strict=True):
+                total.update((sign, value) for sign in signs(words))
                 if len(total) > SIGNS_AT_ONCE:
                     yield counted()
                     total.clear()
         yield counted()
 
     of = lambda value: F.sum(F.when(F.col("label") == value, F.col("n")).otherwise(0))
-    uses = distinct.select("words", "label").mapInPandas(count, "sign string, label int, n long").groupBy("sign").agg(of(1).alias("toxic"), of(0).alias("clean"))
-    kept = [r.sign for r in uses.where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) >= MIN_PRECISION)).select("sign").collect()]
+    uses = distinct.select("text", "label").mapInPandas(count, "sign string, label int, n long").groupBy("sign").agg(of(1).alias("toxic"), of(0).alias("clean"))
+    sure = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) >= MIN_PRECISION)
+    kept = [r.sign for r in stored(uses.where(sure).select("sign")).collect()]
     return {0: frozenset(s for s in kept if "*" not in s)} | {
         n: frozenset(s[:-2] for s in kept if s.endswith(f"*{n}")) for n in STEMS
     }
@@ -175,8 +191,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
         .groupBy(F.col(doc_id).alias("_labelled_id")).agg(F.max(label).cast("int").alias("_known"))
     )
+    texts = possibly_labelled(docs.select(doc_id, text), doc_id, known)
     learned = spark.sparkContext.broadcast(
-        learn_signs(docs.join(known, F.col(doc_id) == F.col("_labelled_id")).select(text, "_known"), text, "_known")
+        learn_signs(texts.join(known, F.col(doc_id) == F.col("_labelled_id")).select(text, "_known"), text, "_known")
     )
 
     @F.pandas_udf("_votes int, _hits array<string>")

@@ -58,3 +58,13 @@ def test_rare_insults_are_learned_however_many_labels_there_are(spark):
     labels = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") < 9).cast("int").alias("toxic"))
     got = {r.doc_id: r.predicted for r in t.score_toxicity(docs, labels).where("doc_id >= 60000").collect()}
     assert got == {60_000: 1, 60_001: 0}
+
+
+def test_only_texts_that_may_have_labels_meet_them(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).unionByName(
+        spark.createDataFrame([(None, "text"), (7, "again")], "doc_id long, text string")
+    )
+    known = spark.range(0, 1000, 7).select(F.col("id").cast("int").alias("_labelled_id"), F.lit(1).alias("_known"))
+    found = [r.doc_id for r in t.possibly_labelled(docs, "doc_id", known).collect()]
+    assert set(range(0, 1000, 7)) <= set(found) and found.count(7) == 2
+    assert len(found) < 160
