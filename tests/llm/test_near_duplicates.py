@@ -69,6 +69,26 @@ def test_repeated_and_missing_ids(spark):
     assert n.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_far_copies_with_common_edits_are_not_compared(spark, monkeypatch):
+    """Copies of one text with ten of a hundred edits each: most pairs share an edit, but none is similar."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(60):
+        edits = set(rng.sample(range(0, 300, 3), 10))
+        rows.append((i, " ".join(f"edit{j}" if j in edits else w for j, w in enumerate(base))))
+    compared, confirmed = [], n.confirmed
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return confirmed(pairs, texts)
+
+    monkeypatch.setattr(n, "confirmed", counted)
+    got = n.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset(r.doc_id for r in got if r.class_id == c) for c in {r.class_id for r in got}} == brute_force(rows)
+    assert compared[-1] < 60
+
+
 def test_sketches_follow_order():
     words = np.arange(1, 400, dtype="uint64")
     forward, backward = n.shingles(n.mixed(words)), n.shingles(n.mixed(words))[::-1]
