@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ovenstat.llm.near_duplicates import mixed
 from ovenstat.llm.tables import fold, read_table, stored
-from ovenstat.llm.word_codes import CONTEXTS, Decision, WordCodes, words
+from ovenstat.llm.word_codes import BITS_PER_PLACE, CONTEXTS, OTHER, Decision, WordCodes, places, words
 
 ORDERS = (1, 2, 3, 5, 16)
 SLOTS = 1 << 20
@@ -57,11 +57,10 @@ def decisions(vocabulary: list[bytes]) -> Iterator[Decision]:
         if back in ORDERS:
             contexts.append(context)
     hashed = np.stack(contexts)
-    offsets = (np.arange(len(ORDERS)) * SLOTS)[:, None]
+    data = data.view("int64")
     for bit in range(8):
-        node = np.uint64(1 << bit) | (data >> np.uint64(8 - bit))
-        at = ((hashed ^ (node * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(65 - SLOTS.bit_length())
-        yield at.astype("int64") + offsets, ((data >> np.uint64(7 - bit)) & np.uint64(1)).astype("int64"), node.astype("int64"), word
+        node = 1 << bit | data >> 8 - bit
+        yield places(hashed, node, bit % BITS_PER_PLACE, SLOTS), data >> 7 - bit & 1, node, word
 
 
 class Mixer:
@@ -69,65 +68,91 @@ class Mixer:
 
     def __init__(self, counts: np.ndarray, inputs: int) -> None:
         self.counts = counts  # (places, 2)
-        self.weights = np.full((16 * 16, inputs), 1 / inputs)
+        # For each place and outcome, what all other cases say: that one is taken off the counts.
+        self.odds = np.stack([evidence(np.maximum(counts[:, 0] - 1, 0), counts[:, 1]), evidence(counts[:, 0], np.maximum(counts[:, 1] - 1, 0))], axis=1).ravel()
+        self.weights = np.full((inputs, 16 * 16), 1 / inputs, "float32")
         self.rate = 0.5
-        self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (256, 1))
-        # How many decisions each row of weights and each cell of the refinement was learned from.
-        self.gates, self.cells = np.zeros(len(self.weights)), np.zeros(self.refined.shape)
+        self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (256, 1)).astype("float32")
+        # How many decisions each column of weights and each cell of the refinement was learned from.
+        self.gates, self.cells = np.zeros(16 * 16), np.zeros(self.refined.shape)
+
+    def learner(self) -> Mixer:
+        """A copy that learns on its own and has learned nothing yet."""
+        own = copy(self)
+        own.counts = None
+        own.weights, own.refined = self.weights.copy(), self.refined.copy()
+        own.gates, own.cells = np.zeros_like(self.gates), np.zeros_like(self.cells)
+        return own
 
     def settle(self) -> Mixer:
-        """Keep only what predictions need: log-odds and how often each place was seen."""
-        zeros, ones = self.counts.T
-        self.odds = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
-        self.seen = np.minimum(np.log2(zeros + ones + 1), 15).astype("uint8")
+        """Keep only what predictions need."""
+        self.odds = evidence(*self.counts.T)
         self.counts = None
         return self
 
-    def evidence(self, at: np.ndarray, bits: np.ndarray, own: float) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds at the places, and how often the last two were seen. ``own`` is taken off the counts of the seen bits."""
-        if self.counts is None:
-            return self.odds[at], self.seen[at[-2:]].astype("int64")
-        zeros, ones = self.counts[at, 0].astype("float64"), self.counts[at, 1].astype("float64")
-        zeros, ones = np.maximum(zeros - own * (bits == 0), 0), np.maximum(ones - own * (bits == 1), 0)
-        return np.log((ones + 0.05) / (zeros + 0.05)), np.minimum(np.log2(zeros[-2:] + ones[-2:] + 1), 15).astype("int64")
-
-    def predict(self, at: np.ndarray, bits: np.ndarray, node: np.ndarray, own: float = 0.0):
-        """Probability of a one, with what is needed to learn from the outcome."""
-        inputs, seen = self.evidence(at, bits, own)
-        gate = seen[0] * 16 + seen[1]
-        odds = np.clip(np.einsum("nk,kn->n", self.weights[gate], inputs), -7.99, 7.99)
-        step = (odds + 8) / 16 * (STEPS - 1)
-        low = step.astype("int64")
-        part = step - low
-        refined = self.refined[node, low] * (1 - part) + self.refined[node, low + 1] * part
-        plain = 1 / (1 + np.exp(-odds))
-        return np.clip((plain + refined) / 2, 1e-6, 1 - 1e-6), plain, inputs, gate, low + (part > 0.5)
+    def mix(self, at: np.ndarray):
+        """Log-odds of a one by the gated weights, with the inputs and gates they come from."""
+        inputs = self.odds.take(at)
+        seen = inputs[-2:].view("int32") & 15
+        gate = (seen[0] * 16 + seen[1]).astype("int64")
+        odds = self.weights[0].take(gate) * inputs[0]
+        for weights, some in zip(self.weights[1:], inputs[1:], strict=True):
+            odds += weights.take(gate) * some
+        return np.clip(odds, np.float32(-7.99), np.float32(7.99)), inputs, gate
+
+    def predict(self, at: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Probability of a one."""
+        odds = self.mix(at)[0]
+        step = (odds + np.float32(8)) * np.float32((STEPS - 1) / 16)
+        low = step.astype("int32")
+        cell = node * STEPS + low
+        lower, upper = self.refined.ravel().take(cell), self.refined.ravel().take(cell + 1)
+        refined = lower + (upper - lower) * (step - low.astype("float32"))
+        return np.clip((1 / (1 + np.exp(-odds)) + refined) / 2, np.float32(1e-6), np.float32(1 - 1e-6))
 
     def learn(self, decided: Iterable[Decision]) -> None:
         """One online step for each block of decisions, predicted from the counts of all other cases."""
         for at, bits, node, _ in decided:
-            _, plain, inputs, gate, step = self.predict(at, bits, node, own=1.0)
-            error = bits - plain
-            used = np.bincount(gate, minlength=len(self.weights))
+            if not len(bits):
+                continue
+            odds, inputs, gate = self.mix(at * 2 + bits)
+            error = bits.astype("float32") - 1 / (1 + np.exp(-odds))
+            used = np.bincount(gate, minlength=len(self.gates))
             self.gates += used
-            total = used + 50
-            for k in range(self.weights.shape[1]):
-                self.weights[:, k] += self.rate * np.bincount(gate, error * inputs[k], len(self.weights)) / total
-            cell = node * STEPS + step
-            seen = np.bincount(cell, minlength=self.refined.size).reshape(self.refined.shape)
-            ones = np.bincount(cell, bits, self.refined.size).reshape(self.refined.shape)
-            self.refined = (self.refined * 200 + ones) / (200 + seen)
-            self.cells += seen
+            for weights, some in zip(self.weights, inputs, strict=True):
+                weights += self.rate * np.bincount(gate, error * some, len(used)) / (used + 50)
+            # Only the rows of the refinement between the least and the greatest node change.
+            first, last = int(node.min()), int(node.max()) + 1
+            cell = (node - first) * STEPS + ((odds + np.float32(8)) * np.float32((STEPS - 1) / 16) + np.float32(0.5)).astype("int32")
+            seen = np.bincount(cell, minlength=(last - first) * STEPS).reshape(-1, STEPS)
+            ones = np.bincount(cell, bits, seen.size).reshape(-1, STEPS)
+            self.refined[first:last] = (self.refined[first:last] * 200 + ones) / (200 + seen)
+            self.cells[first:last] += seen
 
     def log10(self, decided: Iterable[Decision], size: int) -> np.ndarray:
         """log10 of the probability of all bits of each of ``size`` items."""
         total = np.zeros(size)
         for at, bits, node, item in decided:
-            p = self.predict(at, bits, node)[0]
-            total += np.bincount(item, np.log10(np.where(bits == 1, p, 1 - p)), size)
+            if not len(item):
+                continue
+            p = np.abs((1 - bits).astype("float32") - self.predict(at, node))
+            first = int(item[0])
+            some = np.bincount(item - first, np.log10(p))
+            total[first : first + len(some)] += some
         return total
 
 
+def evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-odds of a one. Their four lowest bits hold how often the place was seen: the whole part of log2(seen + 1), at most 15."""
+    out = np.empty(len(zeros), "float32")
+    for start in range(0, len(out), 1 << 16):
+        some = slice(start, start + (1 << 16))
+        odds = np.log((ones[some] + np.float32(0.05)) / (zeros[some] + np.float32(0.05))).astype("float32").view("int32")
+        seen = np.minimum(np.log2(zeros[some] + ones[some] + 1), 15).astype("int32")
+        out[some] = (odds & -16 | seen).view("float32")
+    return out
+
+
 def count_words(docs: DataFrame, text: str, train: str) -> DataFrame:
     """(word, c): every word of any text, with its uses in training texts."""
 
@@ -171,10 +196,10 @@ def bit_counts(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decis
     width = -(-places * 2 // parts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(width * parts, "uint32")
+        total, one = np.zeros(width * parts, "uint32"), np.uint32(1)
         for batch in batches:
             for at, bits, _, _ in decided(batch):
-                np.add.at(total, (at * 2 + bits).ravel(), np.uint32(1))
+                np.add.at(total, (at * 2 + bits).ravel(), one)
         for part, some in enumerate(np.split(total, parts)):
             if some.any():
                 yield packed(part, some)
@@ -197,15 +222,14 @@ def bit_counts(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decis
 def fitted(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decision]], places: int, inputs: int, step: int) -> Mixer:
     """Counts, weights and refinement learned from the decisions of all rows, ``step`` rows at a time."""
     mixer = Mixer(bit_counts(rows, decided, places), inputs)
-    start = rows.sparkSession.sparkContext.broadcast(mixer)
+    start = rows.sparkSession.sparkContext.broadcast(mixer.learner())
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = copy(start.value)
-        own.gates, own.cells = np.zeros_like(own.gates), np.zeros_like(own.cells)
+        own = start.value.learner()
         for batch in batches:
             for first in range(0, len(batch), step):
                 own.learn(decided(batch.iloc[first : first + step]))
-        parts = own.weights * own.gates[:, None], own.gates, own.refined * own.cells, own.cells
+        parts = own.weights * own.gates, own.gates, own.refined * own.cells, own.cells
         yield pd.DataFrame([[part.tobytes() for part in parts]], columns=["weights", "gates", "refined", "cells"])
 
     totals = [np.zeros(part.shape) for part in (mixer.weights, mixer.gates, mixer.refined, mixer.cells)]
@@ -215,8 +239,8 @@ def fitted(rows: DataFrame, decided: Callable[[pd.DataFrame], Iterable[Decision]
     start.destroy()
     weights, mixer.gates, refined, mixer.cells = totals
     # What no decision used stays as it was.
-    mixer.weights = np.where(mixer.gates[:, None] > 0, weights / np.maximum(mixer.gates, 1)[:, None], mixer.weights)
-    mixer.refined = np.where(mixer.cells > 0, refined / np.maximum(mixer.cells, 1), mixer.refined)
+    mixer.weights = np.where(mixer.gates > 0, weights / np.maximum(mixer.gates, 1), mixer.weights).astype("float32")
+    mixer.refined = np.where(mixer.cells > 0, refined / np.maximum(mixer.cells, 1), mixer.refined).astype("float32")
     return mixer.settle()
 
 
@@ -224,21 +248,17 @@ def fitted_speller(vocabulary: DataFrame, types: int) -> Mixer:
     """Predicts the bytes of a word; each distinct training word counts once."""
 
     def spelled(batch: pd.DataFrame) -> Iterator[Decision]:
-        for start in range(0, len(batch), 20_000):
-            yield from decisions(list(batch["word"].iloc[start : start + 20_000]))
+        for start in range(0, len(batch), WORDS_PER_STEP):
+            yield from decisions(list(batch["word"].iloc[start : start + WORDS_PER_STEP]))
 
     seen = vocabulary.where("c > 0").select("word").coalesce(int(types // WORDS_PER_TASK) + 1)
     return fitted(seen, spelled, len(ORDERS) * SLOTS, len(ORDERS), WORDS_PER_STEP)
 
 
 def fitted_coder(texts: DataFrame, codes: WordCodes, tokens: int) -> Mixer:
-    """Predicts the codes of words from the words before, learned from all of the (text) rows with their ``tokens``."""
+    """Predicts the codes of words from the words before, learned from all of the (words) rows with their ``tokens``."""
     held = texts.sparkSession.sparkContext.broadcast(codes)
-
-    def coded(batch: pd.DataFrame) -> Iterator[Decision]:
-        for group in held.value.read(batch["text"]):
-            yield from held.value.decisions(*group)
-
+    coded = lambda batch: held.value.decisions(list(batch["words"]))
     few = texts.coalesce(int(tokens // TOKENS_PER_TASK) + 1)
     return fitted(few, coded, len(CONTEXTS) * codes.slots, len(CONTEXTS), TEXTS_PER_STEP)
 
@@ -261,7 +281,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     frequent = [(bytes(r.word), r.c) for r in vocabulary.where("c > 1").orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect()]
     others = tokens - sum(c for _, c in frequent)
     codes = WordCodes(frequent, others, min(MOST_WORD_SLOTS, 1 << (16 * types + 1024).bit_length()))
-    coder = context.broadcast((codes, fitted_coder(marked.where("_train").select(F.col(text).alias("text")), codes, tokens)))
+    held = context.broadcast(codes)
     speller = context.broadcast(fitted_speller(vocabulary, types))
     # Among words without a code, the share of those used once is how often the next one is new, which only spelling can predict.
     trust = float(np.clip(1 - (size.once or 0) / max(others, 1), 0.01, 0.99))
@@ -269,37 +289,48 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     @F.pandas_udf("double")
     def log10(spelled: pd.Series, c: pd.Series) -> pd.Series:
         parts = [np.zeros(0)]
-        for start in range(0, len(spelled), 5000):
-            some = list(spelled[start : start + 5000])
+        for start in range(0, len(spelled), WORDS_PER_STEP):
+            some = list(spelled[start : start + WORDS_PER_STEP])
             parts.append(speller.value.log10(decisions(some), len(some)))
         return np.log10(trust * c / max(others, 1) + (1 - trust) * 10 ** np.maximum(np.concatenate(parts), -300))
 
     scored = stored(vocabulary.withColumn("p", log10("word", "c")))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, model double, bytes long, rare array<struct<word:binary,n:int>>")
-    def look(texts: pd.Series) -> pd.DataFrame:
-        codes, mixer = coder.value
-        out = []
-        for group, numbers, place in codes.read(texts):
-            ends = np.cumsum([len(found) for found in group])
-            starts = np.r_[0, ends[:-1]]
-            known = np.add.reduceat((numbers > 0).astype("int64"), starts)
-            base = np.add.reduceat(codes.log_uses[numbers], starts)
-            model = np.add.reduceat(mixer.log10(codes.decisions(group, numbers, place), len(numbers)), starts)
-            for i, found in enumerate(group):
-                rare = Counter(w for w in found if w not in codes.number)
-                out.append((len(found), known[i], base[i], model[i], [{"word": w, "n": n} for w, n in rare.items()]))
-        frame = pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "model", "rare"])
-        frame.insert(4, "bytes", [len((value or "").encode("utf-8", "replace")) for value in texts])
-        return frame
-
-    seen = stored(marked.withColumn("_s", look(text)).drop(text, "_train").withColumn("_row", F.monotonically_increasing_id()))
+    @F.pandas_udf("n_tokens long, n_known long, base double, bytes long, words binary, rare array<struct<word:binary,n:int>>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        codes, out = held.value, []
+        for value in texts:
+            found = words(value)
+            numbers = codes.encoded(found)
+            rare = Counter([found[i] for i in np.flatnonzero(numbers < 0).tolist()])
+            base = codes.log_uses[np.maximum(numbers, OTHER)].sum()
+            size = len((value or "").encode("utf-8", "replace"))
+            out.append((len(found), (numbers > 0).sum(), base, size, numbers.tobytes(), [{"word": w, "n": n} for w, n in rare.items()]))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "bytes", "words", "rare"])
+
+    # Texts are read once more, and from then on known by the numbers of their words.
+    coded = stored(marked.withColumn("_s", read(text)).drop(text))
+    coder = context.broadcast(fitted_coder(coded.where("_train").select("_s.words"), codes, tokens))
+
+    @F.pandas_udf("double")
+    def mixed_log10(coded: pd.Series) -> pd.Series:
+        out = [np.zeros(0)]
+        for start in range(0, len(coded), TEXTS_PER_STEP):
+            some = list(coded[start : start + TEXTS_PER_STEP])
+            sizes = np.array([len(numbers) // 4 for numbers in some])
+            out.append(np.add.reduceat(coder.value.log10(held.value.decisions(some), sizes.sum()), np.cumsum(sizes) - sizes))
+        return pd.Series(np.concatenate(out))
+
+    seen = stored(
+        coded.withColumn("_model", mixed_log10("_s.words")).withColumn("_s", F.col("_s").dropFields("words")).drop("_train")
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
     rare = (
         seen.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.*").join(scored, "word")
         .groupBy("_row").agg(
             F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("_known"),
             F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("_base"),
-            F.sum(F.col("n") * F.col("p")).alias("_model"),
+            F.sum(F.col("n") * F.col("p")).alias("_spelled"),
         )
     )
     plus = lambda name, more: F.col(f"_s.{name}") + F.coalesce(F.col(more), F.lit(0))
@@ -311,10 +342,10 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
             "n_known": plus("n_known", "_known"),
             "train_tokens": F.lit(tokens).cast("long"),
             "base_score": plus("base", "_base") - F.col("_s.n_tokens") * unseen,
-            "score": plus("model", "_model"),
+            "score": F.col("_model") + F.coalesce("_spelled", F.lit(0)),
         })
         .withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / (F.col("_s.bytes") + 1))
-        .drop("_s", "_row", "_known", "_base", "_model")
+        .drop("_s", "_row", "_known", "_base", "_model", "_spelled")
     )
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 
@@ -13,11 +14,26 @@ from ovenstat.llm.near_duplicates import mixed
 CONTEXTS = ((), (3,), (2,), (1,), (1, 2))
 START = -1
 OTHER = 0  # the number that all words without a code of their own share
-BLOCK = 50_000  # tokens worked on at a time
+BLOCK = 1_500  # tokens whose bits are worked on at a time, few enough for a processor's cache
+BITS_PER_PLACE = 4  # a power of two: bits of a code whose counts lie side by side, so that memory is visited once for all of them
 
 Decision = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+def places(hashed: np.ndarray, node: np.ndarray, inner: np.ndarray | int, slots: int) -> np.ndarray:
+    """Where the bit after ``node`` is counted, in one table of ``slots`` for each row of ``hashed``.
+
+    ``inner`` bits of the node were read since the last place was looked up; they choose among its neighbours.
+    """
+    at = hashed ^ ((node >> inner).view("uint64") * np.uint64(0x9E3779B97F4A7C15))
+    at *= np.uint64(0xD6E8FEB86659FD93)
+    at >>= np.uint64(65 - slots.bit_length())
+    at += (np.arange(len(hashed), dtype="uint64") * np.uint64(slots))[:, None]
+    at = at.view("int64")
+    at ^= 1 << inner | node & (1 << inner) - 1
+    return at
+
+
 def words(text: str | None) -> list[bytes]:
     """Words between ASCII white space with A-Z lower-cased, then the end."""
     return [*(text or "").encode("utf-8", "replace").lower().split(), b""]
@@ -51,48 +67,36 @@ class WordCodes:
         self.log_uses = np.log10([1, *(c + 1 for _, c in frequent)])
         self.slots = slots  # per context, a power of two
 
-    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
-        """Groups of whole texts: their words, the words' numbers, and each word's place in its text."""
-        group: list[list[bytes]] = []
-        size = 0
-        for text in texts:
-            group.append(words(text))
-            size += len(group[-1])
-            if size >= BLOCK:
-                yield group, *self.numbered(group)
-                group, size = [], 0
-        if group:
-            yield group, *self.numbered(group)
-
-    def numbered(self, group: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        numbers = np.array([self.number.get(w, OTHER) for found in group for w in found], "int64")
-        return numbers, np.concatenate([np.arange(len(found)) for found in group])
-
-    def decisions(self, group: list[list[bytes]], numbers: np.ndarray, place: np.ndarray) -> Iterator[Decision]:
-        """Table places (contexts by tokens), bits, nodes and token positions, for one bit of many tokens at a time."""
-        # As context, a word without a number is known by its last two bytes.
-        past = numbers.copy()
+    def encoded(self, found: list[bytes]) -> np.ndarray:
+        """The words' numbers. A word without a number is known by its last two bytes, as a number below ``START``."""
+        numbers = np.fromiter(map(self.number.get, found, repeat(OTHER)), "int32", len(found))
         rare = np.flatnonzero(numbers == OTHER)
-        if len(rare):
-            flat = [w for found in group for w in found]
-            past[rare] = [-2 - int.from_bytes(flat[i][-2:], "big") for i in rare]
-        offsets = (np.arange(len(CONTEXTS)) * self.slots)[:, None]
-        shift = np.uint64(65 - self.slots.bit_length())
-        for start in range(0, len(numbers), BLOCK):
-            at = np.arange(start, min(start + BLOCK, len(numbers)))
+        numbers[rare] = [-2 - int.from_bytes(found[i][-2:], "big") for i in rare.tolist()]
+        return numbers
+
+    def decisions(self, texts: list[bytes]) -> Iterator[Decision]:
+        """For all bits of some tokens at a time: table places (contexts by bits), bits, nodes and token positions.
+
+        ``texts`` holds the bytes of each text's ``encoded`` words.
+        """
+        sizes = np.array([len(text) // 4 for text in texts])
+        past = np.frombuffer(b"".join(texts), "int32")
+        place = np.arange(len(past)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        for start in range(0, len(past), BLOCK):
+            at = np.arange(start, min(start + BLOCK, len(past)))
+            before = {
+                back: np.where(place[at] >= back, past[np.maximum(at - back, 0)], START).astype("int64").view("uint64") + np.uint64(back)
+                for back in {back for context in CONTEXTS for back in context}
+            }
             hashed = np.zeros((len(CONTEXTS), len(at)), "uint64")
             for k, context in enumerate(CONTEXTS):
                 for back in context:
-                    before = np.where(place[at] >= back, past[np.maximum(at - back, 0)], START).astype("uint64")
-                    hashed[k] = mixed(hashed[k] * np.uint64(1021) + before + np.uint64(back))
-            codes, left = self.codes[numbers[at]], self.lengths[numbers[at]]
-            node = np.ones(len(at), "int64")
-            live = np.flatnonzero(left)
-            while len(live):
-                left[live] -= 1
-                bits = codes[live] >> left[live] & 1
-                key = node[live].astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
-                slot = ((hashed[:, live] ^ key) * np.uint64(0xD6E8FEB86659FD93)) >> shift
-                yield slot.astype("int64") + offsets, bits, node[live] & 255, at[live]
-                node[live] = node[live] * 2 + bits
-                live = live[left[live] > 0]
+                    hashed[k] = mixed(hashed[k] * np.uint64(1021) + before[back])
+            numbers = np.maximum(past[at], OTHER)
+            lengths = self.lengths[numbers]
+            ends = np.cumsum(lengths)
+            # A one and the code, without the bits after the one in question.
+            left = np.repeat(self.codes[numbers] | 1 << lengths, lengths) >> np.repeat(ends, lengths) - np.arange(1, ends[-1] + 1)
+            depth = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+            node, inner = left >> 1, depth & BITS_PER_PLACE - 1
+            yield places(np.repeat(hashed, lengths, axis=1), node, inner, self.slots), left & 1, node & 255, np.repeat(at, lengths)

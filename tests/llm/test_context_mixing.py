@@ -109,3 +109,31 @@ def test_weights_are_learned_from_every_word(spark, monkeypatch):
     monkeypatch.setattr(c.Mixer, "settle", lambda self: learned.append(self.gates.sum()) or settle(self))
     c.fitted_speller(words, 130_000)
     assert learned == [130_000 * 7 * 8]
+
+
+def test_counts_of_a_code_lie_side_by_side():
+    """The up to 14 bits of a code are looked up in at most 4 places of memory for each context."""
+    frequent = [(f"w{i}".encode(), 1 + 9000 // i) for i in range(1, 4000)]
+    codes = w.WordCodes(frequent, 5, 1 << 16)
+    found = w.words(" ".join(f"w{i}" for i in range(1, 4000, 7)) + " new")
+    tokens: dict[int, list] = {}
+    for at, bits, _, item in codes.decisions([codes.encoded(found).tobytes()]):
+        for column, bit, token in zip(at.T, bits, item, strict=True):
+            tokens.setdefault(token, []).append((column, bit))
+    for token, decided in tokens.items():
+        number = codes.number.get(found[token], w.OTHER)
+        assert "".join(str(bit) for _, bit in decided) == format(codes.codes[number], f"0{codes.lengths[number]}b")
+        for k in range(len(w.CONTEXTS)):
+            assert len({column[k] for column, _ in decided}) > len(decided) - 3
+            assert len({column[k] // 16 for column, _ in decided}) <= -(-len(decided) // w.BITS_PER_PLACE)
+
+
+def test_learning_leaves_out_the_case_itself_and_the_shared_start():
+    mixer = c.Mixer(np.array([[3, 1], [3, 1]], "float32"), 2)
+    start = mixer.weights.copy()
+    odds = mixer.odds.reshape(-1, 2)[0]
+    assert odds == pytest.approx([math.log(1.05 / 2.05), math.log(0.05 / 3.05)], abs=1e-4)
+    own = mixer.learner()
+    own.learn([(np.array([[0], [1]]), np.array([1]), np.array([1]), np.array([0]))])
+    assert own.gates.sum() == 1 and (own.weights != start).any()
+    assert (mixer.weights == start).all() and mixer.gates.sum() == 0
