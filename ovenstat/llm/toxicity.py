@@ -41,6 +41,8 @@ ADDRESS = {"you", "your", "du", "tu", "toi", "vous", "usted"}
 SIGNS_AT_ONCE = 100_000
 MIN_TEXTS = 7
 MIN_PRECISION = 0.8
+# One in so many clean texts is looked at first; what is too common there is too common in all of them.
+CLEAN_SHARES = 16
 FEATURES = 1 << 16
 # Bits that tell which ids may have a label, at most half a million numbers for each task.
 BITMAP = 1 << 25
@@ -89,38 +91,61 @@ def possibly_labelled(docs: DataFrame, doc_id: str, known: DataFrame) -> DataFra
     return found.where("getbit(_bits, cast(_at % 64 as int)) = 1").select(*docs.columns)
 
 
-def learn_signs(labelled: DataFrame, text: str, label: str) -> dict[int, frozenset[str]]:
-    """Words (under 0) and stems (by length) that occur nearly only in toxic texts.
-
-    Texts of one label that agree in their five longest words count once, so that
-    many copies of a text do not make all of its words look toxic.
-    """
+def longest_words(text: str | None) -> list[str]:
+    return sorted(tokens(text), key=lambda w: (-len(w), w))[:5]
 
-    @F.pandas_udf("array<string>")
-    def longest(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(tokens(t), key=lambda w: (-len(w), w))[:5])
 
-    distinct = (
-        labelled.select(F.col(text).alias("text"), F.col(label).alias("label"))
-        .withColumn("longest", longest("text"))
-        .dropDuplicates(["label", "longest"])
-    )
+def count_signs(texts: DataFrame) -> DataFrame:
+    """(sign, n): in how many of the (text) rows each word and stem occurs; texts that agree in their five longest words count once."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter[tuple[str, int]] = Counter()
-        counted = lambda: pd.DataFrame([(sign, label, n) for (sign, label), n in total.items()], columns=["sign", "label", "n"])
+        total: Counter[str] = Counter()
+        counted = lambda: pd.DataFrame(list(total.items()), columns=["sign", "n"])
         for batch in batches:
-            for words, value in zip(batch["text"].map(tokens), batch["label"], strict=True):
-                total.update((sign, value) for sign in signs(words))
+            for words in batch["text"].map(tokens):
+                total.update(signs(words))
                 if len(total) > SIGNS_AT_ONCE:
                     yield counted()
                     total.clear()
         yield counted()
 
-    of = lambda value: F.sum(F.when(F.col("label") == value, F.col("n")).otherwise(0))
-    uses = distinct.select("text", "label").mapInPandas(count, "sign string, label int, n long").groupBy("sign").agg(of(1).alias("toxic"), of(0).alias("clean"))
-    sure = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) >= MIN_PRECISION)
-    kept = [r.sign for r in stored(uses.where(sure).select("sign")).collect()]
+    @F.pandas_udf("array<string>")
+    def longest(texts: pd.Series) -> pd.Series:
+        return texts.map(longest_words)
+
+    distinct = texts.withColumn("longest", longest("text")).dropDuplicates(["longest"])
+    return distinct.select("text").mapInPandas(count, "sign string, n long").groupBy("sign").agg(F.sum("n").alias("n"))
+
+
+def learn_signs(docs: DataFrame, known: DataFrame) -> dict[int, frozenset[str]]:
+    """Words (under 0) and stems (by length) that occur nearly only in toxic texts.
+
+    ``docs`` has _id and text, ``known`` the labels. Texts of one label that agree
+    in their five longest words count once, so that many copies of a text do not
+    make all of its words look toxic.
+
+    Most texts stay where they are. Toxic texts propose signs, and a share of the
+    clean ones rules out the common signs. Of all other clean texts only the few
+    signs that are left are moved to meet the labels.
+    """
+    toxic, clean = known.where("_known = 1"), known.where("_known = 0")
+    labelled = lambda some: possibly_labelled(docs, "_id", some).join(some, F.col("_id") == F.col("_labelled_id")).select("text")
+    sure = lambda n: F.col("toxic") / (F.col("toxic") + F.coalesce(n, F.lit(0))) >= MIN_PRECISION
+    proposed = count_signs(labelled(toxic)).where(F.col("n") >= MIN_TEXTS).withColumnRenamed("n", "toxic")
+    common = count_signs(labelled(clean.where(fold("_labelled_id", CLEAN_SHARES) == 0)))
+    left = stored(proposed.join(common, "sign", "left").where(sure(F.col("n"))).select("sign", "toxic"))
+    wanted = docs.sparkSession.sparkContext.broadcast(frozenset(r.sign for r in left.select("sign").collect()))
+
+    @F.pandas_udf("longest array<string>, found array<string>")
+    def look(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(longest_words(t), sorted(signs(tokens(t)) & wanted.value)) for t in texts], columns=["longest", "found"])
+
+    looked = possibly_labelled(docs, "_id", clean).select("_id", look("text").alias("l")).select("_id", "l.*")
+    uses = (
+        looked.join(clean, F.col("_id") == F.col("_labelled_id")).dropDuplicates(["longest"])
+        .select(F.explode("found").alias("sign")).groupBy("sign").agg(F.count("*").alias("clean"))
+    )
+    kept = [r.sign for r in stored(left.join(uses, "sign", "left").where(sure(F.col("clean"))).select("sign")).collect()]
     return {0: frozenset(s for s in kept if "*" not in s)} | {
         n: frozenset(s[:-2] for s in kept if s.endswith(f"*{n}")) for n in STEMS
     }
@@ -187,14 +212,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     underscore are reserved.
     """
     spark = docs.sparkSession
-    known = (
+    known = stored(
         labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
         .groupBy(F.col(doc_id).alias("_labelled_id")).agg(F.max(label).cast("int").alias("_known"))
     )
-    texts = possibly_labelled(docs.select(doc_id, text), doc_id, known)
-    learned = spark.sparkContext.broadcast(
-        learn_signs(texts.join(known, F.col(doc_id) == F.col("_labelled_id")).select(text, "_known"), text, "_known")
-    )
+    learned = spark.sparkContext.broadcast(learn_signs(docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")), known))
 
     @F.pandas_udf("_votes int, _hits array<string>")
     def look(texts: pd.Series) -> pd.DataFrame:

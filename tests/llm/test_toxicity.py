@@ -68,3 +68,17 @@ def test_only_texts_that_may_have_labels_meet_them(spark):
     found = [r.doc_id for r in t.possibly_labelled(docs, "doc_id", known).collect()]
     assert set(range(0, 1000, 7)) <= set(found) and found.count(7) == 2
     assert len(found) < 160
+
+
+def test_clean_texts_are_not_moved_to_learn_signs(spark, monkeypatch):
+    """What learning stores and joins of 3,000 clean texts are single signs; the insult is made up for the test."""
+    noise = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    texts = F.concat(F.when(F.col("id") < 20, "you zorblax ").when(F.col("id") < 24, "fine blorp ").otherwise("you "), noise)
+    docs = spark.range(3000).select(F.col("id").alias("_id"), texts.alias("text"))
+    known = spark.range(3000).select(F.col("id").alias("_labelled_id"), (F.col("id") < 20).cast("int").alias("_known"))
+    moved = []
+    count = t.count_signs
+    monkeypatch.setattr(t, "count_signs", lambda some: moved.append(some.count()) or count(some))
+    learned = t.learn_signs(docs, known)
+    assert learned[0] == {"zorblax"} and learned[4] == {"zorb"}
+    assert moved[0] == 20 and 0 < moved[1] < 300
